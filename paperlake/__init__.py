@@ -16,3 +16,13 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship the package's functions by value with every Python UDF, so
+    # executors run them without having paperlake installed.
+    from pyspark import cloudpickle as _cloudpickle
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:
+    pass

@@ -8,8 +8,6 @@ needed to bring stems back to their documents.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,9 +76,21 @@ def _longest(word: str, suffixes):
     return best
 
 
-@lru_cache(maxsize=1 << 20)
+_MEMO: dict[str, str] = {}
+_MEMO_LIMIT = 1 << 20
+
+
 def porter_stem(word: str) -> str:
-    """Stem one lowercase word by the original Porter algorithm."""
+    """Stem one lowercase word by the original Porter algorithm (memoised)."""
+    hit = _MEMO.get(word)
+    if hit is None:
+        hit = _stem(word)
+        if len(_MEMO) < _MEMO_LIMIT:
+            _MEMO[word] = hit
+    return hit
+
+
+def _stem(word: str) -> str:
     w = word
     if len(w) <= 2:
         return w

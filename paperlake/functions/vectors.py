@@ -15,7 +15,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,19 +36,14 @@ def dot(a: Column, b: Column) -> Column:
                        F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def unit(c: Column) -> Column:
-    """The array scaled to unit length (double elements)."""
-    n = norm(c)
-    return F.transform(c, lambda x: x.cast("double") / n)
-
-
 def unit_vectors(df: DataFrame, id_col: str, vec_col: str, out_col: str = "vec") -> DataFrame:
-    """Distinct (id, vector) rows with a non-null, non-zero vector, scaled to unit length."""
+    """Distinct (id, vector) rows with a non-null, non-zero vector, scaled to
+    unit length (double elements) by MLlib's Normalizer."""
     base = (df.select(F.col(id_col).alias(id_col), F.col(vec_col).alias("_v"))
               .filter(F.col("_v").isNotNull()).dropDuplicates([id_col, "_v"]))
-    base = base.withColumn("_n", norm(F.col("_v"))).filter(F.col("_n") > 0)
-    return base.select(id_col, F.transform("_v", lambda x: x.cast("double") / F.col("_n"))
-                       .alias(out_col))
+    base = base.filter(norm(F.col("_v")) > 0).withColumn("_f", array_to_vector("_v"))
+    scaled = Normalizer(p=2.0, inputCol="_f", outputCol="_u").transform(base)
+    return scaled.select(id_col, vector_to_array("_u", "float64").alias(out_col))
 
 
 def _block_count(n: int, block: int) -> int:

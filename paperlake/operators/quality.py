@@ -23,7 +23,9 @@ def filter_valid(papers: DataFrame, min_year: int = 1990, max_year: int = 2025)
     return papers.filter(F.coalesce(ok, F.lit(False)))
 
 
-def source_rank(c=F.col("source"), priority=SOURCE_PRIORITY):
+def source_rank(c=None, priority=SOURCE_PRIORITY):
+    """Position of the source in ``priority``; other sources come last."""
+    c = F.col("source") if c is None else c
     expr = F.lit(len(priority))
     for i, name in reversed(list(enumerate(priority))):
         expr = F.when(c == name, F.lit(i)).otherwise(expr)

@@ -80,19 +80,33 @@ def analyze(text: Column, mode: str = "full", stopwords=None) -> Column:
     return stem_tokens(tx.word_tokens(F.lower(F.coalesce(text, F.lit(""))), stopwords))
 
 
-def char_ngrams(text: Column, n: int = NGRAM) -> Column:
-    """Overlapping character n-grams of the lowercased, space-padded text."""
-    t = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), f"{tx.WS}+", " "), F.lit(" "))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - n + 1, F.lit(1))),
-                       lambda i: F.substring(t, i, n))
+def padded_text(text: Column) -> Column:
+    """Lowercased text with white space collapsed and a space at each end."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))),
+                                                 f"{tx.WS}+", " "), F.lit(" "))
+
+
+def char_ngrams(padded: str, n: int = NGRAM) -> Column:
+    """Overlapping character n-grams of the column ``padded``.
+
+    The characters are zipped with their shifted copies, so no lambda refers
+    back to the text expression (which Catalyst would otherwise inline and
+    re-evaluate for every n-gram).
+    """
+    chars = F.split(F.col(padded), "")
+    size = F.greatest(F.size(chars), F.lit(1))
+    shifted = [F.slice(chars, k + 1, size).alias(f"c{k}") for k in range(n)]
+    zipped = F.arrays_zip(*shifted)
+    full = F.filter(zipped, lambda z: z[f"c{n - 1}"].isNotNull())
+    return F.transform(full, lambda z: F.concat(*[z[f"c{k}"] for k in range(n)]))
 
 
 def language_profiles(labelled: DataFrame, text_col: str = "text",
                       lang_col: str = "lang") -> DataFrame:
     """Naive Bayes character n-gram profiles (lang, gram, logp, floor, prior)."""
     rows = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    grams = rows.select(F.col(lang_col).alias("lang"),
-                        F.explode(char_ngrams(F.col(text_col))).alias("gram"))
+    grams = rows.select(F.col(lang_col).alias("lang"), padded_text(F.col(text_col)).alias("_t")) \
+        .select("lang", F.explode(char_ngrams("_t")).alias("gram"))
     counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
     vocab = counts.select("gram").distinct().count()
     totals = counts.groupBy("lang").agg(F.sum("c").alias("tot"))
@@ -111,8 +125,8 @@ def detect_language(docs: DataFrame, profiles: DataFrame, col: str = "abstract",
                     id_col: str = "paper_id", out: str = "language") -> DataFrame:
     """Most probable language of the raw ``col`` under the profiles; 'unknown'
     for empty text.  It annotates and never filters."""
-    grams = docs.select(id_col, F.explode(char_ngrams(F.col(col))).alias("gram")) \
-        .filter(F.length("gram") > 0)
+    grams = docs.select(id_col, padded_text(F.col(col)).alias("_t")) \
+        .select(id_col, F.explode(char_ngrams("_t")).alias("gram")).filter(F.length("gram") > 0)
     per = grams.groupBy(id_col, "gram").agg(F.count(F.lit(1)).alias("c"))
     totals = per.groupBy(id_col).agg(F.sum("c").alias("ng"))
     prof = checked_broadcast(profiles.select("lang", "gram", "logp", "floor"), 2_000_000)
