@@ -52,10 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(root)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+    else:
+        # A folder given to SparkContext.setCheckpointDir (Spark adds a
+        # per-application subfolder; its parent is the shared root).
+        current = spark.sparkContext.getCheckpointDir()
+        if not current:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        root = current.rstrip("/").rsplit("/", 1)[0]
     return root.rstrip("/")
 
 

@@ -23,7 +23,7 @@ def spark():
             "spark.driver.memory": "6g"}
     s = build_session("local[4]", "paperlake-tests", conf)
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paperlake-ckpt-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="paperlake-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
