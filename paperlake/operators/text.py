@@ -3,12 +3,12 @@ the processed paper table and its statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..functions.porter import stem_tokens
-from ..session import checked_broadcast
+from ..session import checked_broadcast, cut_lineage, spread
 
 # Character n-gram order and smoothing of the language profiles.
 NGRAM = 3
@@ -103,22 +103,28 @@ def char_ngrams(padded: str, n: int = NGRAM) -> Column:
 
 def language_profiles(labelled: DataFrame, text_col: str = "text",
                       lang_col: str = "lang") -> DataFrame:
-    """Naive Bayes character n-gram profiles (lang, gram, logp, floor, prior)."""
-    rows = labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+    """Naive Bayes character n-gram profiles (lang, gram, logp, floor, prior).
+
+    The n-gram counts are the one costly step: they are computed in a single
+    pass (map-side partial counts, then one shuffle on (lang, gram)) and
+    written to the checkpoint folder, so the statistics below and every later
+    use read the stored counts instead of re-exploding the texts.
+    """
+    rows = spread(labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)))
     grams = rows.select(F.col(lang_col).alias("lang"), padded_text(F.col(text_col)).alias("_t")) \
         .select("lang", F.explode(char_ngrams("_t")).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
+    counts = cut_lineage(grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")))
     vocab = counts.select("gram").distinct().count()
     totals = counts.groupBy("lang").agg(F.sum("c").alias("tot"))
     docs = rows.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("nd"))
-    n_docs = rows.count()
+    n_docs = F.sum("nd").over(Window.partitionBy())
     lang_stats = totals.join(docs, "lang").withColumns({
         "floor": F.log((F.lit(SMOOTHING)) / (F.col("tot") + SMOOTHING * vocab)),
-        "prior": F.log(F.col("nd") / F.lit(n_docs))})
-    return counts.join(lang_stats, "lang").select(
+        "prior": F.log(F.col("nd") / n_docs)})
+    return cut_lineage(counts.join(F.broadcast(lang_stats), "lang").select(
         "lang", "gram",
         F.log((F.col("c") + SMOOTHING) / (F.col("tot") + SMOOTHING * vocab)).alias("logp"),
-        "floor", "prior")
+        "floor", "prior"))
 
 
 def detect_language(docs: DataFrame, profiles: DataFrame, col: str = "abstract",
@@ -129,7 +135,7 @@ def detect_language(docs: DataFrame, profiles: DataFrame, col: str = "abstract",
         .select(id_col, F.explode(char_ngrams("_t")).alias("gram")).filter(F.length("gram") > 0)
     per = grams.groupBy(id_col, "gram").agg(F.count(F.lit(1)).alias("c"))
     totals = per.groupBy(id_col).agg(F.sum("c").alias("ng"))
-    prof = checked_broadcast(profiles.select("lang", "gram", "logp", "floor"), 2_000_000)
+    prof = checked_broadcast(profiles.select("lang", "gram", "logp", "floor"), 1_000_000)
     langs = profiles.select("lang", "floor", "prior").distinct().limit(1001).collect()
     if len(langs) > 1000:
         raise ValueError("too many languages in the profiles")
