@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import text as tx
 from ..functions.ranking import seeded_hash, top_n
 from ..functions.vectors import exact_top_k, unit_vectors
-from ..session import checked_broadcast
+from ..session import checked_broadcast, cut_lineage
 from .quality import sample_exact
 from .text import analyze
 
@@ -34,7 +34,10 @@ def bm25_index(docs: DataFrame, terms: str = "terms", id_col: str = "paper_id")
     N counts every document, empty ones included.  A negative idf is replaced
     by 0.25 times the mean raw idf over all distinct terms.
     """
-    d = docs.select(F.col(id_col).alias("paper_id"), F.col(terms).alias("_t"))
+    # The analysed terms feed four passes below (corpus statistics, postings,
+    # document frequencies, the mean idf); store them once instead of
+    # re-running the analyser (stemming) for each pass.
+    d = cut_lineage(docs.select(F.col(id_col).alias("paper_id"), F.col(terms).alias("_t")))
     stats = d.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_t")).alias("avgdl")).first()
     n_docs, avgdl = int(stats["n"]), float(stats["avgdl"] or 0.0)
     postings = d.select("paper_id", F.size("_t").cast("int").alias("dl"),
@@ -42,6 +45,7 @@ def bm25_index(docs: DataFrame, terms: str = "terms", id_col: str = "paper_id")
         .groupBy("term", "paper_id", "dl").agg(F.count(F.lit(1)).cast("int").alias("tf"))
     dfs = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn(
         "raw", F.log((F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5)))
+    dfs = cut_lineage(dfs)
     mean_raw = dfs.agg(F.avg("raw")).first()[0] or 0.0
     dfs = dfs.withColumn("idf", F.when(F.col("raw") < 0, F.lit(0.25 * mean_raw))
                          .otherwise(F.col("raw"))).drop("raw")
