@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import cut_lineage
+from ..session import cut_lineage, fresh_table
 from .text import word_tokens
 
 
@@ -53,13 +53,15 @@ def _block_count(n: int, block: int) -> int:
 def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 probe_id: str = "probe_id", cand_id: str = "cand_id",
                 vec: str = "vec", exclude_self: bool = False,
-                block: int = 2048) -> DataFrame:
+                group: str | None = None, block: int = 2048) -> DataFrame:
     """Exact top-k candidates per probe by inner product.
 
     ``probes`` has (probe_id, vec) and ``candidates`` (cand_id, vec), vectors
     as double arrays of one dimension.  Returns (probe_id, cand_id, score,
     rank) with rank 1..k by score descending, ties by candidate id ascending.
     With ``exclude_self`` a candidate whose id equals the probe id is skipped.
+    With ``group`` (a column on both sides) a candidate of the probe's own
+    group is skipped, giving each probe its nearest foreign neighbours.
     """
     n_p = probes.count()
     n_c = candidates.count()
@@ -72,10 +74,11 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
         return probes.sparkSession.createDataFrame([], out_schema).withColumn(
             "rank", F.lit(0))
     r_blocks, c_blocks = _block_count(n_p, block), _block_count(n_c, block)
-    p = probes.select(F.col(probe_id).alias("probe_id"), F.col(vec).alias("vec")) \
+    gp = [F.col(group).alias("grp")] if group else []
+    p = probes.select(F.col(probe_id).alias("probe_id"), F.col(vec).alias("vec"), *gp) \
         .withColumn("_r", F.pmod(F.xxhash64("probe_id"), F.lit(r_blocks)).cast("int")) \
         .withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
-    c = candidates.select(F.col(cand_id).alias("cand_id"), F.col(vec).alias("vec")) \
+    c = candidates.select(F.col(cand_id).alias("cand_id"), F.col(vec).alias("vec"), *gp) \
         .withColumn("_c", F.pmod(F.xxhash64("cand_id"), F.lit(c_blocks)).cast("int")) \
         .withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))))
 
@@ -93,6 +96,9 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 j = pos.get(pid)
                 if j is not None:
                     scores[i, j] = -np.inf
+        if group:
+            same = left["grp"].to_numpy()[:, None] == right["grp"].to_numpy()[None, :]
+            scores[same] = -np.inf
         kk = min(k, scores.shape[1])
         out_p, out_c, out_s = [], [], []
         for i in range(scores.shape[0]):
@@ -126,13 +132,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """Label each node with the smallest node id in its connected component.
 
     Min-label propagation over both edge directions with pointer jumping; the
-    labels are checkpointed after every round so the lineage stays short.
+    labels are written as a fresh table after every round, so neither the
+    lineage nor the planning work grows with the number of rounds.
     Raises if the labels have not settled after ``max_rounds`` rounds.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("lab", F.col("n"))
-    labels = cut_lineage(labels)
+    labels = fresh_table(labels)
     for _ in range(max_rounds):
         via = e.join(labels.withColumnRenamed("n", "a"), "a") \
             .groupBy(F.col("b").alias("n")).agg(F.min("lab").alias("nb"))
@@ -142,7 +149,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         jump = step.select(F.col("n").alias("j"), F.col("lab2").alias("jl"))
         step = step.join(jump, step["lab2"] == jump["j"], "left") \
             .withColumn("lab3", F.least("lab2", F.coalesce("jl", "lab2")))
-        new = cut_lineage(step.select("n", F.col("lab3").alias("lab"), (F.col("lab3") != F.col("lab")).alias("chg")))
+        new = fresh_table(step.select("n", F.col("lab3").alias("lab"), (F.col("lab3") != F.col("lab")).alias("chg")))
         changed = new.filter("chg").limit(1).count()
         labels = new.select("n", "lab")
         if changed == 0:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ranking import top_n
 from ..functions.vectors import connected_components, exact_top_k, unit_vectors
-from ..session import cut_lineage
+from ..session import cut_lineage, fresh_table
 
 
 # ---------------------------------------------------------------- TF-IDF
@@ -159,12 +159,14 @@ def lda_topics(processed: DataFrame, k: int = 10, passes: int = 10, words: int =
               featuresCol="features", learningOffset=1.0)
     model = lda.fit(data)
     topics = model.describeTopics(words)
-    terms = F.array(*[F.lit(t) for t in vocab])
+    # The vocabulary is model-sized (at most the dictionary's term cap); it
+    # joins back to the term indices as a small table, not as a literal.
+    terms = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
     tw = topics.select(F.col("topic").cast("int"), F.posexplode(F.arrays_zip(
         "termIndices", "termWeights")).alias("pos", "x")).select(
         "topic", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.element_at(terms, F.col("x.termIndices") + 1).alias("term"),
-        F.col("x.termWeights").alias("weight"))
+        F.col("x.termIndices").cast("int").alias("idx"), F.col("x.termWeights").alias("weight"))
+    tw = tw.join(F.broadcast(terms), "idx").select("topic", "rank", "term", "weight")
     dist = model.transform(data).select(
         "paper_id", vector_to_array("topicDistribution", "float64").alias("distribution"))
     return tw, dist, model, vocab
@@ -302,42 +304,61 @@ def paper_unit_vectors(vectors: DataFrame, method: str = "minilm") -> DataFrame:
 
 
 def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: int = 5,
-                   eps_quantile: float = 0.5, method: str = "minilm") -> DataFrame:
+                   eps_quantile: float = 0.5, method: str = "minilm",
+                   max_rounds: int = 64) -> DataFrame:
     """Topics as dense regions of the embedding space; noise papers get -1.
 
-    DBSCAN-style on cosine distance: each paper's distance to its
-    ``min_samples``-th nearest neighbour is its core distance; papers whose
-    core distance is within eps (the ``eps_quantile`` of core distances) are
-    core points; core points linked by a neighbour edge within eps form
-    components, and other papers join the component of their nearest core
-    neighbour within eps.  Components under ``min_topic_size`` papers are
-    noise.  Topics are numbered by falling size, ties by smallest member id.
+    DBSCAN on cosine distance.  A paper's core distance is its distance to
+    its ``min_samples``-th nearest other paper; eps is the ``eps_quantile`` of
+    the core distances, and papers within it are core points.  Core points
+    closer than eps are connected, and the connected groups are found
+    exactly by Boruvka rounds: each round gives every core point its nearest
+    core point of another group (a blocked exact search that never writes a
+    pair out), each group keeps its closest such link, and links within eps
+    merge groups, so a round at least halves the groups that can still
+    merge.  Other papers join the group of their nearest core point if it is
+    within eps.  Groups under ``min_topic_size`` papers are noise.  Topics
+    are numbered by falling size, ties by smallest member id.
     """
-    uv = paper_unit_vectors(vectors, method)
-    uv = cut_lineage(uv)
+    uv = cut_lineage(paper_unit_vectors(vectors, method))
     nn = exact_top_k(uv.withColumnRenamed("paper_id", "probe_id"),
                      uv.withColumnRenamed("paper_id", "cand_id"), min_samples, exclude_self=True)
-    nn = cut_lineage(nn.withColumn("dist", 1.0 - F.col("score")))
-    core_d = nn.groupBy("probe_id").agg(F.max("dist").alias("cd"),
+    core_d = nn.groupBy("probe_id").agg(F.max(F.lit(1.0) - F.col("score")).alias("cd"),
                                         F.count(F.lit(1)).alias("nk"))
-    core_d = core_d.filter(F.col("nk") >= min_samples)
+    core_d = cut_lineage(core_d.filter(F.col("nk") >= min_samples))
     eps_row = core_d.agg(F.percentile("cd", F.lit(eps_quantile))).first()
-    spark = vectors.sparkSession
     if eps_row is None or eps_row[0] is None:
         return uv.select("paper_id", F.lit(-1).alias("topic"))
     eps = float(eps_row[0])
-    core = core_d.filter(F.col("cd") <= eps).select(F.col("probe_id").alias("node"))
-    edges = nn.filter(F.col("dist") <= eps).join(core.withColumnRenamed("node", "probe_id"),
-                                                 "probe_id", "left_semi") \
-        .join(core.withColumnRenamed("node", "cand_id"), "cand_id", "left_semi") \
-        .select(F.col("probe_id").alias("src"), F.col("cand_id").alias("dst"))
-    comp = connected_components(core, edges)
-    # border papers join their nearest core neighbour's component
-    border = nn.filter(F.col("dist") <= eps).join(
-        comp.withColumnRenamed("node", "cand_id"), "cand_id") \
-        .join(core.withColumnRenamed("node", "probe_id"), "probe_id", "left_anti") \
-        .groupBy("probe_id").agg(F.min(F.struct("rank", "component")).alias("b")) \
-        .select(F.col("probe_id").alias("node"), F.col("b.component").alias("component"))
+    core = cut_lineage(core_d.filter(F.col("cd") <= eps)
+                       .select(F.col("probe_id").alias("paper_id")).join(uv, "paper_id"))
+    labels = core.select("paper_id", F.col("paper_id").alias("grp"), "vec")
+    for _ in range(max_rounds):
+        near = exact_top_k(labels.withColumnRenamed("paper_id", "probe_id"),
+                           labels.withColumnRenamed("paper_id", "cand_id"), 1, group="grp")
+        near = fresh_table(near.filter(F.lit(1.0) - F.col("score") <= eps))
+        g = labels.select("paper_id", "grp")
+        links = near \
+            .join(g.withColumnRenamed("paper_id", "probe_id"), "probe_id") \
+            .join(g.select(F.col("paper_id").alias("cand_id"), F.col("grp").alias("to")),
+                  "cand_id") \
+            .groupBy("grp").agg(F.min(F.struct(F.lit(1.0) - F.col("score"), "to")).alias("_b")) \
+            .select(F.col("grp").alias("src"), F.col("_b.to").alias("dst"))
+        links = fresh_table(links)
+        if links.limit(1).count() == 0:
+            break
+        merged = connected_components(g.select(F.col("grp").alias("node")).distinct(), links)
+        labels = fresh_table(labels.join(merged.withColumnRenamed("node", "grp"), "grp")
+                             .select("paper_id", F.col("component").alias("grp"), "vec"))
+    else:
+        raise RuntimeError(f"dense regions did not settle in {max_rounds} rounds")
+    comp = labels.select(F.col("paper_id").alias("node"), F.col("grp").alias("component"))
+    others = uv.join(core.select("paper_id"), "paper_id", "left_anti")
+    border = exact_top_k(others.withColumnRenamed("paper_id", "probe_id"),
+                         core.withColumnRenamed("paper_id", "cand_id"), 1) \
+        .filter(F.lit(1.0) - F.col("score") <= eps) \
+        .join(comp.withColumnRenamed("node", "cand_id"), "cand_id") \
+        .select(F.col("probe_id").alias("node"), "component")
     member = comp.unionByName(border)
     sizes = member.groupBy("component").agg(F.count(F.lit(1)).alias("sz"))
     big = sizes.filter(F.col("sz") >= min_topic_size)

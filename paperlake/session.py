@@ -106,3 +106,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def fresh_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint root and read it back.
+
+    Iterative jobs use this between rounds: a reloaded table carries no plan
+    or inferred constraints from earlier rounds (a checkpointed frame keeps
+    its origin's constraints, which compound round after round and make
+    planning time grow), and it survives lost executors like a checkpoint.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/paperlake/rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
