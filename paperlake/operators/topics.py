@@ -312,17 +312,19 @@ def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: in
     its ``min_samples``-th nearest other paper; eps is the ``eps_quantile`` of
     the core distances, and papers within it are core points.  Core points
     closer than eps are connected, and the connected groups are found
-    exactly by Boruvka rounds: each round gives every core point its nearest
-    core point of another group (a blocked exact search that never writes a
-    pair out), each group keeps its closest such link, and links within eps
-    merge groups, so a round at least halves the groups that can still
-    merge.  Other papers join the group of their nearest core point if it is
-    within eps.  Groups under ``min_topic_size`` papers are noise.  Topics
+    exactly: groups start from the nearest-neighbour links within eps, then
+    Boruvka rounds give every core point its nearest core point of another
+    group (a blocked exact search that never writes a pair out), each group
+    keeps its closest such link, and links within eps merge groups, so a
+    round at least halves the groups that can still merge.  Other papers
+    join the group of their nearest core point if it is within eps.  Groups
+    under ``min_topic_size`` papers are noise.  Topics
     are numbered by falling size, ties by smallest member id.
     """
     uv = cut_lineage(paper_unit_vectors(vectors, method))
-    nn = exact_top_k(uv.withColumnRenamed("paper_id", "probe_id"),
-                     uv.withColumnRenamed("paper_id", "cand_id"), min_samples, exclude_self=True)
+    nn = cut_lineage(exact_top_k(uv.withColumnRenamed("paper_id", "probe_id"),
+                                 uv.withColumnRenamed("paper_id", "cand_id"), min_samples,
+                                 exclude_self=True))
     core_d = nn.groupBy("probe_id").agg(F.max(F.lit(1.0) - F.col("score")).alias("cd"),
                                         F.count(F.lit(1)).alias("nk"))
     core_d = cut_lineage(core_d.filter(F.col("nk") >= min_samples))
@@ -332,7 +334,16 @@ def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: in
     eps = float(eps_row[0])
     core = cut_lineage(core_d.filter(F.col("cd") <= eps)
                        .select(F.col("probe_id").alias("paper_id")).join(uv, "paper_id"))
-    labels = core.select("paper_id", F.col("paper_id").alias("grp"), "vec")
+    # Seed the groups with the nearest-neighbour links already at hand (core
+    # pairs within eps); the rounds below only join the remaining fragments.
+    ids = core.select(F.col("paper_id").alias("node"))
+    seed_links = nn.filter(F.lit(1.0) - F.col("score") <= eps) \
+        .join(ids.withColumnRenamed("node", "probe_id"), "probe_id", "left_semi") \
+        .join(ids.withColumnRenamed("node", "cand_id"), "cand_id", "left_semi") \
+        .select(F.col("probe_id").alias("src"), F.col("cand_id").alias("dst"))
+    seeded = connected_components(ids, seed_links)
+    labels = fresh_table(core.join(seeded.withColumnRenamed("node", "paper_id"), "paper_id")
+                         .select("paper_id", F.col("component").alias("grp"), "vec"))
     for _ in range(max_rounds):
         near = exact_top_k(labels.withColumnRenamed("paper_id", "probe_id"),
                            labels.withColumnRenamed("paper_id", "cand_id"), 1, group="grp")
