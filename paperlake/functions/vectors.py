@@ -84,7 +84,9 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
 
     def cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"probe_id": [], "cand_id": [], "score": []})
+            return pd.DataFrame({"probe_id": left["probe_id"].iloc[:0],
+                                 "cand_id": right["cand_id"].iloc[:0],
+                                 "score": pd.Series([], dtype="float64")})
         pm = np.vstack(left["vec"].to_numpy()).astype(np.float64)
         cm = np.vstack(right["vec"].to_numpy()).astype(np.float64)
         scores = pm @ cm.T
@@ -111,7 +113,9 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 out_p.append(pids[i])
                 out_c.append(cids[j])
                 out_s.append(float(row[j]))
-        return pd.DataFrame({"probe_id": out_p, "cand_id": out_c, "score": out_s})
+        return pd.DataFrame({"probe_id": pd.Series(out_p, dtype=pids.dtype),
+                             "cand_id": pd.Series(out_c, dtype=cids.dtype),
+                             "score": pd.Series(out_s, dtype="float64")})
 
     partial = p.groupBy("_r", "_c").cogroup(c.groupBy("_r", "_c")).applyInPandas(
         cell, out_schema)

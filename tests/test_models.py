@@ -81,3 +81,17 @@ def test_dominant_topic_edge_rows(spark):
                                  "paper_id string, distribution array<double>")
     got = {r["paper_id"]: r["topic"] for r in tp.dominant_topic(dist).collect()}
     assert got == {"a": 1, "b": 0, "c": -1, "d": -1, "e": -1}
+
+
+def test_nearest_foreign_neighbour_with_masked_blocks(spark):
+    from paperlake.functions.vectors import exact_top_k
+    rows = [("a", "g", [1.0, 0.0]), ("b", "g", [0.0, 1.0]), ("c", "h", [0.6, 0.8])]
+    df = spark.createDataFrame(rows, "id string, grp string, vec array<double>")
+    same = df.filter("grp = 'g'")
+    # every candidate shares the probe's group: no rows, and no error
+    assert exact_top_k(same.withColumnRenamed("id", "probe_id"),
+                       same.withColumnRenamed("id", "cand_id"), 1, group="grp").count() == 0
+    got = {r["probe_id"]: r["cand_id"] for r in exact_top_k(
+        df.withColumnRenamed("id", "probe_id"), df.withColumnRenamed("id", "cand_id"), 1,
+        group="grp").collect()}
+    assert got == {"a": "c", "b": "c", "c": "b"}
