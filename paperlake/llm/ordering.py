@@ -1,0 +1,23 @@
+"""Numbering of sorted rows without bringing them into one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from paperlake.session import fresh_table
+
+
+def numbered(df: DataFrame, *order: Column) -> DataFrame:
+    """Add ``number``: the place of each row in ``order``, from 0.
+
+    Ranges of rows are numbered apart; only the row count of each range is
+    added up in one place. Rows equal in ``order`` get neighbouring numbers.
+    """
+    dealt = fresh_table(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy("range").count().select(
+        "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    own = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return (dealt.withColumn("own", own).join(counts, "range")
+            .withColumn("number", F.col("before") + F.col("own")).drop("range", "own", "before"))
