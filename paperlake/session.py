@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Session setting that removes a query's shuffle files when the query ends.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "paperlake",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -115,7 +118,14 @@ def fresh_table(df: DataFrame) -> DataFrame:
     or inferred constraints from earlier rounds (a checkpointed frame keeps
     its origin's constraints, which compound round after round and make
     planning time grow), and it survives lost executors like a checkpoint.
+    The shuffle files behind the table are dropped once it is written.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/paperlake/rounds/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/paperlake/rounds/{uuid.uuid4().hex}"
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+    return spark.read.parquet(path)
