@@ -78,8 +78,9 @@ def _half_names(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             yield pa.record_batch({"name": names.view(np.int64), "n": counts})
 
 
-def _strings_of(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast) -> Iterator[pa.RecordBatch]:
-    """For runs whose name may repeat: the bytes under the run and its place."""
+def _strings_of(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast,
+                whole: bool) -> Iterator[pa.RecordBatch]:
+    """For runs whose name may be known: their place and the string under them, ``whole`` or as a fingerprint."""
     repeats: NameFilter = known.value
     for batch in batches:
         for row, data, offsets in bytescan.text_blocks(batch.column("text")):
@@ -88,13 +89,16 @@ def _strings_of(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast
             starts, sizes, names = starts[hit], sizes[hit], names[hit]
             doc = np.searchsorted(offsets, starts, "right") - 1
             lengths = sizes + length - 1
-            ends = np.cumsum(lengths)
-            take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-            strings = pa.Array.from_buffers(pa.binary(), len(starts), [
-                None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[take])])
+            if whole:
+                ends = np.cumsum(lengths)
+                take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+                strings = pa.Array.from_buffers(pa.binary(), len(starts), [
+                    None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[take])])
+            else:
+                strings = bytescan.span_hashes(bytescan.prefix_hashes(data), starts, starts + lengths).view(np.int64)
             yield pa.record_batch({
                 "name": names.view(np.int64), "string": strings, "id": batch.column("id").take(pa.array(row + doc)),
-                "at": starts - offsets[doc]})
+                "at": starts - offsets[doc], "size": sizes})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -157,19 +161,24 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     halves = docs.select("text").mapInArrow(lambda it: _half_names(it, length), "name long, n long")
     known = spark.sparkContext.broadcast(repeated_names(halves))
 
-    strings = docs.mapInArrow(lambda it: _strings_of(it, length, known),
-                              f"name long, string binary, id {id_type}, at long")
-    distinct = fresh_table(strings.groupBy("name", "string").agg(F.min(F.struct("id", "at")).alias("place"))
-                           .select("name", "string", "place", (F.length("string") - length + 1).alias("size")))
-    per_name = distinct.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("place", "size")).alias("one"))
-    alone = per_name.filter("n = 1").select("one.place", "one.size")
-    full = (distinct.join(per_name.filter("n > 1").select("name"), "name", "left_semi")
-            .select("name", "string", "place", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("i"))
-            .groupBy("name", F.xxhash64(F.substring("string", F.col("i") + 1, F.lit(length))).alias("rest"))
+    def strings(names: Broadcast, whole: bool) -> DataFrame:
+        kind = "binary" if whole else "long"
+        return (docs.mapInArrow(lambda it: _strings_of(it, length, names, whole),
+                                f"name long, string {kind}, id {id_type}, at long, size long")
+                .groupBy("name", "string").agg(F.min(F.struct("id", "at", "size")).alias("place")))
+
+    # A name that always comes with the same string needs no closer look: its first place doesn't repeat, all others do.
+    distinct = fresh_table(strings(known, whole=False).select("name", "place"))
+    alone = (distinct.groupBy("name").agg(F.count("*").alias("n"), F.min("place").alias("place")).filter("n = 1")
+             .select("place", "place.size"))
+    several = spark.sparkContext.broadcast(repeated_names(distinct.select("name", F.lit(1).alias("n"))))
+    full = (strings(several, whole=True)
+            .select("name", "string", "place", F.explode(F.sequence(F.lit(0), F.col("place.size") - 1)).alias("i"))
+            .groupBy("name", F.xxhash64(F.substring("string", F.col("i").cast("int") + 1, F.lit(length))).alias("rest"))
             .agg(F.min(F.struct("place.id", (F.col("place.at") + F.col("i")).alias("at"))).alias("place"))
             .select("place", F.lit(1).alias("size")))
-    first = (alone.unionByName(full).groupBy(F.col("place.id").alias("first_id"))
-             .agg(F.collect_list(F.struct("place.at", F.col("size").cast("long"))).alias("first")))
+    first = (alone.select("place.id", "place.at", "size").unionByName(full.select("place.id", "place.at", "size"))
+             .groupBy(F.col("id").alias("first_id")).agg(F.collect_list(F.struct("at", F.col("size").cast("long"))).alias("first")))
     return (docs.join(first, F.col("id").eqNullSafe(F.col("first_id")), "left").select("id", "text", "first")
             .mapInArrow(lambda it: _cut(it, length, known),
                         f"id {id_type}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
