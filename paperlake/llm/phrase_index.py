@@ -115,7 +115,8 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 13, probes: in
     hits = F.flatten(F.flatten(F.transform(
         F.array(F.transform(words_of(F.col("text")), folded)),
         lambda words: F.transform("starts", lambda found: windows_at(words, found)))))
-    return (docs.join(starts, F.col("id").eqNullSafe(F.col("in")), "left")
+    # What was found grows with the documents, so it isn't broadcast however small it looks.
+    return (docs.join(starts.hint("merge"), F.col("id").eqNullSafe(F.col("in")), "left")
             .select(F.col("id").alias(id_col), F.size(words_of(F.col("text"))).cast("long").alias("n_words"),
                     F.when(F.col("starts").isNotNull(), hits).otherwise(F.array()).alias("hits")))
 
