@@ -172,7 +172,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     alone = (distinct.groupBy("name").agg(F.count("*").alias("n"), F.min("place").alias("place")).filter("n = 1")
              .select("place", "place.size"))
     several = spark.sparkContext.broadcast(repeated_names(distinct.select("name", F.lit(1).alias("n"))))
-    full = (strings(several, whole=True)
+    full = (strings(several, whole=True).repartition("name")  # the strings under a name are then compared in place
             .select("name", "string", "place", F.explode(F.sequence(F.lit(0), F.col("place.size") - 1)).alias("i"))
             .groupBy("name", F.xxhash64(F.substring("string", F.col("i").cast("int") + 1, F.lit(length))).alias("rest"))
             .agg(F.min(F.struct("place.id", (F.col("place.at") + F.col("i")).alias("at"))).alias("place"))
