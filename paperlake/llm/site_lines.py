@@ -56,7 +56,8 @@ def remove_site_boilerplate(docs: DataFrame, least_sites: int = 5, id_col: str =
                     | ~F.array_contains("common", line_name(F.rtrim(line, F.lit("\r")))))
     text = F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     filled = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"(?m)^.*[^\s].*$"))
-    return (docs.join(fresh_table(found), F.col("id").eqNullSafe(F.col("of")), "left")
+    # What was found grows with the documents, so it isn't broadcast however small it looks.
+    return (docs.join(found.hint("merge"), F.col("id").eqNullSafe(F.col("of")), "left")
             .select(F.col("id").alias(id_col), text.alias("text"), filled.cast("long").alias("n_lines"),
                     F.when(F.col("common").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).cast("long")
                     .alias("n_removed")))
