@@ -19,8 +19,11 @@ from paperlake.session import read_table, run_folder
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``rejected (doc_id)``."""
-    gone = rejected.select(F.col("doc_id").alias("rejected_id"))
+    """The documents whose id isn't in ``rejected (doc_id)``.
+
+    Rejected ids grow with the documents, so they aren't broadcast however few they look.
+    """
+    gone = rejected.select(F.col("doc_id").alias("rejected_id")).hint("merge")
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["rejected_id"]), "left_anti")
 
 
@@ -49,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as often as its source's target asks, numbered by ``copy``."""
-    taken = mix_sources(docs).filter("repeats > 0").select(F.col("doc_id").alias("taken_id"), "repeats")
+    taken = mix_sources(docs).filter("repeats > 0").select(F.col("doc_id").alias("taken_id"), "repeats").hint("merge")
     return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
             .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy")))
 

@@ -179,7 +179,8 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .select("place", F.lit(1).alias("size")))
     first = (alone.select("place.id", "place.at", "size").unionByName(full.select("place.id", "place.at", "size"))
              .groupBy(F.col("id").alias("first_id")).agg(F.collect_list(F.struct("at", F.col("size").cast("long"))).alias("first")))
-    return (docs.join(first, F.col("id").eqNullSafe(F.col("first_id")), "left").select("id", "text", "first")
+    # The list grows with the documents, so it isn't broadcast however small it looks.
+    return (docs.join(first.hint("merge"), F.col("id").eqNullSafe(F.col("first_id")), "left").select("id", "text", "first")
             .mapInArrow(lambda it: _cut(it, length, known),
                         f"id {id_type}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
             .withColumnRenamed("id", id_col))
