@@ -29,6 +29,8 @@ from paperlake.session import fresh_table, read_table
 
 # A run of positions longer than this (endless repetition of one sign) is cut.
 LONGEST_RUN = 256
+# Runs travel as one number, start * PACK + size.
+PACK = 512
 
 
 def position_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast) -> It
     for batch in batches:
         first = batch.column("first")
         bounds = np.append(0, np.cumsum(first.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))).astype(np.int64)
-        at, size = (first.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+        at, size = np.divmod(first.flatten().to_numpy(zero_copy_only=False).astype(np.int64), PACK)
         for row, data, offsets in bytescan.text_blocks(batch.column("text")):
             n, rows = len(data), len(offsets) - 1
             starts, sizes, names = position_runs(data, offsets, length)
@@ -178,7 +180,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .agg(F.min(F.struct("place.id", (F.col("place.at") + F.col("i")).alias("at"))).alias("place"))
             .select("place", F.lit(1).alias("size")))
     first = (alone.select("place.id", "place.at", "size").unionByName(full.select("place.id", "place.at", "size"))
-             .groupBy(F.col("id").alias("first_id")).agg(F.collect_list(F.struct("at", F.col("size").cast("long"))).alias("first")))
+             .groupBy(F.col("id").alias("first_id")).agg(F.collect_list(F.col("at") * PACK + F.col("size")).alias("first")))
     # The list grows with the documents, so it isn't broadcast however small it looks.
     return (docs.join(first.hint("merge"), F.col("id").eqNullSafe(F.col("first_id")), "left").select("id", "text", "first")
             .mapInArrow(lambda it: _cut(it, length, known),
