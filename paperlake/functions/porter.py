@@ -92,14 +92,12 @@ def porter_stem(word: str) -> str:
 
 def _stem(word: str) -> str:
     w = word
-    if len(w) <= 2:
-        return w
     # Step 1a
     if w.endswith("sses") or w.endswith("ies"):
         w = w[:-2]
     elif w.endswith("ss"):
         pass
-    elif w.endswith("s"):
+    elif w.endswith("s") and len(w) > 1:
         w = w[:-1]
     # Step 1b
     again = False

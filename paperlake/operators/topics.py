@@ -77,7 +77,7 @@ def tfidf_vectors(processed: DataFrame, max_features: int = 5000, min_df: int =
     rows = vocab.orderBy("term").collect()
     terms = [r["term"] for r in rows]
     if not terms:
-        return docs.select("paper_id", F.lit(None).alias("features")).limit(0)
+        return docs.select("paper_id", array_to_vector(F.array(F.lit(0.0))).alias("features"))
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="_c")
     idf = ElementwiseProduct(scalingVec=Vectors.dense([r["idf"] for r in rows]),
                              inputCol="_c", outputCol="_w")
@@ -467,7 +467,7 @@ def project_2d(vectors: DataFrame, labels: DataFrame, method: str = "minilm") ->
     """Coordinates on the first two principal axes of the mean-centred vectors."""
     from .retrieval import smallest_label
     v = vectors.filter((F.col("method") == method) & F.col("embedding").isNotNull()) \
-        .select("paper_id", "embedding").distinct()
+        .groupBy("paper_id").agg(F.min("embedding").alias("embedding"))
     feats = v.withColumn("f", array_to_vector("embedding"))
     centred = StandardScaler(withMean=True, withStd=False, inputCol="f",
                              outputCol="c").fit(feats).transform(feats)

@@ -79,20 +79,26 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return q.integrity_report(inputs.papers(spark, root), inputs.vectors(spark, root))
 
 
-def embedding_drift(spark: SparkSession, root: str, n: int = 3,
-                    threshold: float = 0.85) -> DataFrame:
-    """Re-encode a seeded sample of papers that have a stored 'minilm' vector
-    and flag those whose stored vector no longer matches the encoder."""
-    stored = inputs.minilm(spark, root).filter(F.col("embedding").isNotNull()) \
-        .groupBy("paper_id").agg(F.min("embedding").alias("embedding"))
-    papers = inputs.papers(spark, root).join(stored.select("paper_id"), "paper_id", "left_semi")
-    sample = q.sample_exact(papers, n, 42)
-    dim = stored.select(F.size("embedding")).first()
-    dim = int(dim[0]) if dim else 384
+def embedding_drift(spark: SparkSession, root: str, n: int = 3, threshold: float = 0.85,
+                    encode=None, stored: DataFrame | None = None) -> DataFrame:
+    """Re-encode a seeded sample of papers and flag stored vectors that no longer match.
+
+    ``encode`` turns (paper_id, t) into (paper_id, embedding) and must be the
+    model that made ``stored``, by default the folder's 'minilm' vectors.
+    Vectors of different models can't be compared, so without ``encode`` both
+    sides come from the offline word-count encoder.
+    """
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
-    fresh = hashing_encoder(sample.select("paper_id", text.alias("t")), F.col("t"),
-                            "embedding", dim).select("paper_id", "embedding")
-    return q.embedding_drift(stored, fresh, threshold)
+
+    def offline(texts: DataFrame) -> DataFrame:
+        return hashing_encoder(texts, F.col("t"), "embedding", 384).select("paper_id", "embedding")
+
+    papers = inputs.papers(spark, root)
+    if stored is None:
+        stored = inputs.minilm(spark, root) if encode else offline(papers.select("paper_id", text.alias("t")))
+    stored = stored.filter(F.col("embedding").isNotNull()).groupBy("paper_id").agg(F.min("embedding").alias("embedding"))
+    sample = q.sample_exact(papers.join(stored.select("paper_id"), "paper_id", "left_semi"), n, 42)
+    return q.embedding_drift(stored, (encode or offline)(sample.select("paper_id", text.alias("t"))), threshold)
 
 
 def embedding_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

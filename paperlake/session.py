@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, root: str, name: str) -> bool:
-    """True if ``root`` holds a readable table ``name``."""
+    """True if ``root`` holds a table ``name``; a table that can't be read raises."""
     try:
-        read_table(spark, root, name).schema
+        read_table(spark, root, name)
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

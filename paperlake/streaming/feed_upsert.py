@@ -141,6 +141,6 @@ def upsert_feed_stream(spark: SparkSession, root: str, out: str | None = None) -
     """Stream the landed feed table under ``root`` into an upserted table."""
     out = out or run_folder(spark, "upsert_feed_stream")
     schema = spark.read.parquet(f"{root.rstrip('/')}/feed_entries.parquet").schema
-    run_upsert(spark, root, schema, f"{out}/table", f"{out}/checkpoint",
-               glob="feed_entries.parquet")
+    # A stream takes a plain path for a folder; a pattern may also match a table stored as one file.
+    run_upsert(spark, f"{root.rstrip('/')}/feed_entries.parque[t]", schema, f"{out}/table", f"{out}/checkpoint")
     return read_target(spark, f"{out}/table")
