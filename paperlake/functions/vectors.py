@@ -125,6 +125,52 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
         {"probe_id": probe_id, "cand_id": cand_id})
 
 
+def top_k_of_broadcast(probes: DataFrame, candidates: DataFrame, k: int, most_probes: int = 4096) -> DataFrame | None:
+    """Exact top-k candidates by cosine for a bounded table of probes, or None if it is larger.
+
+    ``probes (probe_id, vec)`` are sent to every task, at most ``most_probes``
+    of them; ``candidates (cand_id, vec)`` are read where they lie, and each
+    batch keeps its best ``k``. Null and zero vectors and repeated candidate
+    rows are left out. Scores are rounded to 12 decimals, so equal vectors tie
+    and the smaller candidate id comes first.
+    """
+    rows = probes.limit(most_probes + 1).collect()
+    if len(rows) > most_probes:
+        return None
+    types = T.StructType([T.StructField("probe_id", probes.schema["probe_id"].dataType),
+                          T.StructField("cand_id", candidates.schema["cand_id"].dataType),
+                          T.StructField("score", T.DoubleType())])
+    spark = probes.sparkSession
+    if not rows:
+        return spark.createDataFrame([], types).withColumn("rank", F.lit(0))
+    shared = spark.sparkContext.broadcast(([r["probe_id"] for r in rows], np.array([r["vec"] for r in rows])))
+
+    def best(batches):
+        ids, queries = shared.value
+        for pdf in batches:
+            vectors = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), -1)
+            length = np.sqrt((vectors * vectors).sum(axis=1))
+            keep = np.flatnonzero(length > 0)
+            if not len(keep):
+                continue
+            names = pdf["cand_id"].to_numpy()[keep]
+            scores = np.round(queries @ (vectors[keep] / length[keep, None]).T, 12)
+            order = np.argsort(names, kind="stable")
+            found = []
+            for i, row in enumerate(scores):
+                taken = set()
+                for j in order[np.argsort(-row[order], kind="stable")]:
+                    taken.add((names[j], float(row[j])))
+                    if len(taken) == k:
+                        break
+                found += [(ids[i], name, score) for name, score in taken]
+            yield pd.DataFrame(found, columns=["probe_id", "cand_id", "score"])
+
+    found = candidates.select("cand_id", "vec").filter("vec is not null").mapInPandas(best, types).distinct()
+    order = _window("probe_id", [F.col("score").desc(), F.col("cand_id").asc()])
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def _window(by: str, order: list[Column]):
     from pyspark.sql import Window
     return Window.partitionBy(by).orderBy(*order)

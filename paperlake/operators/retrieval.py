@@ -1,8 +1,8 @@
 """Lexical, dense and hybrid retrieval over tables of queries, and its evaluation.
 
 Every search takes a table of queries and answers all of them in one job.
-The query side is small and broadcast after a size check; the corpus side
-(postings or vectors) is scanned once and never shuffled whole.
+A query table of checked size is broadcast, and the corpus side (postings or
+vectors) is then scanned where it lies; larger query tables are joined in blocks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..functions.ranking import seeded_hash, top_n
-from ..functions.vectors import exact_top_k, unit_vectors
+from ..functions.vectors import exact_top_k, top_k_of_broadcast, unit_vectors
 from ..session import checked_broadcast, cut_lineage
 from .quality import sample_exact
 from .text import analyze
@@ -76,11 +76,17 @@ def bm25_search(index: DataFrame, queries: DataFrame, k: int = 10, mode: str = "
 
 def dense_search(vectors: DataFrame, query_vectors: DataFrame, k: int = 10,
                  id_col: str = "paper_id", vec_col: str = "embedding") -> DataFrame:
-    """Exact cosine top ``k`` per query: (query_id, rank, paper_id, score)."""
-    cands = unit_vectors(vectors, id_col, vec_col).withColumnRenamed(id_col, "cand_id")
+    """Exact cosine top ``k`` per query: (query_id, rank, paper_id, score).
+
+    A few thousand queries go to the vectors; only more than that are dealt
+    out in blocks together with them.
+    """
     probes = unit_vectors(query_vectors, "query_id", vec_col).withColumnRenamed(
         "query_id", "probe_id")
-    hits = exact_top_k(probes, cands, k)
+    hits = top_k_of_broadcast(probes, vectors.select(F.col(id_col).alias("cand_id"), F.col(vec_col).alias("vec")), k)
+    if hits is None:
+        cands = unit_vectors(vectors, id_col, vec_col).withColumnRenamed(id_col, "cand_id")
+        hits = exact_top_k(probes, cands, k)
     return hits.select(F.col("probe_id").alias("query_id"), F.col("rank").cast("int"),
                        F.col("cand_id").alias(id_col), "score")
 

@@ -3,16 +3,20 @@ the processed paper table and its statistics."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as tx
 from ..functions.porter import stem_tokens
-from ..session import checked_broadcast, cut_lineage, spread
+from ..session import checked_broadcast, spread
 
 # Character n-gram order and smoothing of the language profiles.
 NGRAM = 3
 SMOOTHING = 0.5
+NGRAM_BUCKETS = 1 << 16
 
 
 def clean_text(docs: DataFrame, col: str = "abstract", out: str = "cleaned_text") -> DataFrame:
@@ -101,69 +105,49 @@ def char_ngrams(padded: str, n: int = NGRAM) -> Column:
     return F.transform(full, lambda z: F.concat(*[z[f"c{k}"] for k in range(n)]))
 
 
+def _with_ngrams(docs: DataFrame, text_col: str) -> DataFrame:
+    return docs.withColumn("_padded", padded_text(F.col(text_col))).withColumn(
+        "_grams", char_ngrams("_padded")).drop("_padded")
+
+
 def language_profiles(labelled: DataFrame, text_col: str = "text",
-                      lang_col: str = "lang") -> DataFrame:
-    """Naive Bayes character n-gram profiles (lang, gram, logp, floor, prior).
+                      lang_col: str = "lang") -> PipelineModel | None:
+    """Naive Bayes over hashed character n-grams; None without labelled text.
 
-    The n-gram counts are the one costly step: they are computed in a single
-    pass (map-side partial counts, then one shuffle on (lang, gram)) and
-    written to the checkpoint folder, so the statistics below and every later
-    use read the stored counts instead of re-exploding the texts.
+    Training adds up one vector per language in each task; no n-gram becomes
+    a row.
     """
-    rows = spread(labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)))
-    grams = rows.select(F.col(lang_col).alias("lang"), padded_text(F.col(text_col)).alias("_t")) \
-        .select("lang", F.explode(char_ngrams("_t")).alias("gram"))
-    counts = cut_lineage(grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")))
-    vocab = counts.select("gram").distinct().count()
-    totals = counts.groupBy("lang").agg(F.sum("c").alias("tot"))
-    docs = rows.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("nd"))
-    n_docs = F.sum("nd").over(Window.partitionBy())
-    lang_stats = totals.join(docs, "lang").withColumns({
-        "floor": F.log((F.lit(SMOOTHING)) / (F.col("tot") + SMOOTHING * vocab)),
-        "prior": F.log(F.col("nd") / n_docs)})
-    return cut_lineage(counts.join(F.broadcast(lang_stats), "lang").select(
-        "lang", "gram",
-        F.log((F.col("c") + SMOOTHING) / (F.col("tot") + SMOOTHING * vocab)).alias("logp"),
-        "floor", "prior"))
-
-
-def detect_language(docs: DataFrame, profiles: DataFrame, col: str = "abstract",
-                    id_col: str = "paper_id", out: str = "language") -> DataFrame:
+    rows = spread(labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text")))
+    if rows.isEmpty():
+        return None
+    stages = [StringIndexer(inputCol="_lang", outputCol="_label"),
+              HashingTF(inputCol="_grams", outputCol="_features", numFeatures=NGRAM_BUCKETS),
+              NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_best",
+                         rawPredictionCol="_raw", probabilityCol="_probability", smoothing=SMOOTHING)]
+    return Pipeline(stages=stages).fit(_with_ngrams(rows, "_text"))
+
+
+def detect_language(docs: DataFrame, profiles: PipelineModel | None, col: str = "abstract",
+                    out: str = "language") -> DataFrame:
     """Most probable language of the raw ``col`` under the profiles; 'unknown'
-    for empty text.  It annotates and never filters."""
-    grams = docs.select(id_col, padded_text(F.col(col)).alias("_t")) \
-        .select(id_col, F.explode(char_ngrams("_t")).alias("gram")).filter(F.length("gram") > 0)
-    per = grams.groupBy(id_col, "gram").agg(F.count(F.lit(1)).alias("c"))
-    totals = per.groupBy(id_col).agg(F.sum("c").alias("ng"))
-    prof = checked_broadcast(profiles.select("lang", "gram", "logp", "floor"), 1_000_000)
-    langs = profiles.select("lang", "floor", "prior").distinct().limit(1001).collect()
-    if len(langs) > 1000:
-        raise ValueError("too many languages in the profiles")
-    lang_arr = F.array(*[F.struct(F.lit(r["lang"]).alias("lang"),
-                                  F.lit(float(r["floor"])).alias("floor"),
-                                  F.lit(float(r["prior"])).alias("prior")) for r in langs])
-    known = per.join(prof, "gram").groupBy(id_col, "lang").agg(
-        F.sum(F.col("c") * (F.col("logp") - F.col("floor"))).alias("gain"))
-    gains = known.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "gain"))).alias("_g"))
-    # every language scores its floor for each n-gram, plus its gains
-    scored = totals.join(gains, id_col, "left").withColumn("_s", F.transform(
-        lang_arr, lambda l: F.struct(
-            (l["prior"] + F.col("ng") * l["floor"]
-             + F.coalesce(F.try_element_at(F.col("_g"), l["lang"]), F.lit(0.0))).alias("score"),
-            l["lang"].alias("lang"))))
-    best = scored.select(id_col, F.array_max("_s")["lang"].alias("_lang"))
-    res = docs.join(best, id_col, "left")
+    for empty text or without profiles.  Each text is scored in place; rows
+    are annotated and never filtered."""
+    if profiles is None:
+        return docs.withColumn(out, F.lit("unknown"))
+    indexer, hashing, bayes = profiles.stages
+    scored = bayes.transform(hashing.transform(_with_ngrams(docs, col)))
+    names = F.array(*[F.lit(name) for name in indexer.labels])
     empty = F.coalesce(F.length(strip(F.col(col))), F.lit(0)) == 0
-    return res.withColumn(out, F.when(empty | F.col("_lang").isNull(), F.lit("unknown"))
-                          .otherwise(F.col("_lang"))).drop("_lang")
+    language = F.when(empty, F.lit("unknown")).otherwise(F.get(names, F.col("_best").cast("int")))
+    return scored.withColumn(out, language).drop("_grams", "_features", "_raw", "_probability", "_best")
 
 
 def strip(c: Column) -> Column:
     return tx.strip_ws(c)
 
 
-def preprocess_corpus(papers: DataFrame, profiles: DataFrame | None = None,
+def preprocess_corpus(papers: DataFrame, profiles: PipelineModel | None = None,
                       lowercase: bool = True, stopwords=None,
                       lexicon: DataFrame | None = None, use_suffix_lemmas: bool = True) -> DataFrame:
     """The processed paper table.

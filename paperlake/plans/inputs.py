@@ -3,6 +3,7 @@ job, and the derived tables several jobs start from."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def judgments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "judgments")
 
 
-def language_profiles(spark: SparkSession, root: str) -> DataFrame | None:
+def language_profiles(spark: SparkSession, root: str) -> PipelineModel | None:
     """Character n-gram language profiles learned from the labelled text
     table ``documents`` (text, lang) when the folder holds one."""
     if not has_table(spark, root, "documents"):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paperlake.functions.porter import porter_stem
-from paperlake.operators import classify, embeddings, quality, summarize, topics
+from paperlake.operators import classify, embeddings, quality, retrieval, summarize, text, topics
 from paperlake.plans import corpus
 from paperlake.session import has_table
 from paperlake.streaming.feed_upsert import upsert_feed_stream
@@ -120,3 +120,20 @@ def test_every_test_row_is_scored_in_cross_validation(spark):
     got = {(r.split, r.metric): r["mean"] for r in classify.cross_validate(df, folds=2).collect()}
     assert got["test", "accuracy"] < 1.0  # the only paper of its class is missed, not left out
     assert df.filter(F.col("label") == "C").count() == 1
+
+
+def test_languages_of_held_out_texts(spark, tables):
+    docs = spark.read.parquet(os.path.join(tables["sf0.01"], "documents.parquet")).filter("lang is not null")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    found = text.detect_language(docs.filter(held_out), text.language_profiles(docs.filter(~held_out)), col="text")
+    right, n = found.agg(F.count_if(F.col("language") == F.col("lang")), F.count("*")).first()
+    assert right / n > 0.95
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_search_leaves_vectors_in_place_and_breaks_ties_by_id(spark):
+    vectors = spark.createDataFrame([("b", [1.0, 2.0]), ("a", [2.0, 4.0]), ("a", [2.0, 4.0]), ("c", [0.0, 0.0]), ("d", None),
+                                     ("e", [2.0, -1.0])], "paper_id string, embedding array<float>")
+    queries = spark.createDataFrame([(1, [3.0, 6.0])], "query_id long, embedding array<float>")
+    hits = retrieval.dense_search(vectors, queries, k=3).orderBy("rank").collect()
+    assert [(r.rank, r.paper_id, round(r.score, 6)) for r in hits] == [(1, "a", 1.0), (2, "b", 1.0), (3, "e", 0.0)]
