@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import first_per_key, seeded_hash
@@ -44,6 +44,29 @@ def dedup_by_priority(papers: DataFrame, key: str = "title",
                                          F.col("paper_id")])
 
 
+def dropped_rows(papers: DataFrame, kept: DataFrame, min_year: int = 1990, max_year: int = 2025) -> DataFrame:
+    """The rows of ``papers`` that are not in ``kept``, each with the first rule that dropped it.
+
+    ``kept`` is what :func:`filter_valid` and :func:`dedup_by_priority` left;
+    ``outcome`` is short_title, short_abstract, no_authors, bad_year or
+    duplicate. Of equal rows only as many count as kept as ``kept`` holds.
+    """
+    reason = (F.when(F.coalesce(F.length("title"), F.lit(0)) <= 10, "short_title")
+              .when(F.coalesce(F.length("abstract"), F.lit(0)) < 50, "short_abstract")
+              .when(F.coalesce(F.size("authors"), F.lit(0)) < 1, "no_authors")
+              .when(~F.coalesce(F.col("year").between(min_year, max_year), F.lit(False)), "bad_year")
+              .otherwise("duplicate"))
+    return papers.exceptAll(kept.select(papers.columns)).withColumn("outcome", reason)
+
+
+def outcome_counts(kept: DataFrame, dropped: DataFrame) -> DataFrame:
+    """(source, outcome, n, share): what became of the rows of each source."""
+    counts = (kept.select("source", F.lit("kept").alias("outcome")).unionByName(dropped.select("source", "outcome"))
+              .groupBy("source", "outcome").agg(F.count("*").alias("n")))
+    total = F.sum("n").over(Window.partitionBy("source"))
+    return counts.withColumn("share", F.col("n") / total)
+
+
 def duplicate_titles(papers: DataFrame) -> DataFrame:
     """Titles held by two or more rows, with every member's source sorted.
 

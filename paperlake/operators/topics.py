@@ -172,6 +172,24 @@ def lda_topics(processed: DataFrame, k: int = 10, passes: int = 10, words: int =
     return tw, dist, model, vocab
 
 
+def topic_model_fit(processed: DataFrame, model, vocabulary: list[str], col: str = "tokens") -> DataFrame:
+    """(metric, value): how well a topic model predicts the words of the papers.
+
+    ``log_perplexity`` is the upper bound of the negative log likelihood per
+    word, ``perplexity`` its exponential and ``log_likelihood`` the lower bound
+    for the whole corpus. Without a model there are no rows.
+    """
+    spark = processed.sparkSession
+    rows = []
+    if model is not None:
+        counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=col, outputCol="features").transform(
+            processed.select("paper_id", col))
+        bound = float(model.logPerplexity(counts))
+        rows = [("log_perplexity", bound), ("perplexity", math.exp(bound)),
+                ("log_likelihood", float(model.logLikelihood(counts)))]
+    return spark.createDataFrame(rows, "metric string, value double")
+
+
 def dominant_topic(dist: DataFrame, col: str = "distribution") -> DataFrame:
     """Index of the largest probability (lowest index on ties), or -1 for a
     null, empty or all-zero distribution; probability is that value."""
@@ -328,7 +346,7 @@ def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: in
     core_d = nn.groupBy("probe_id").agg(F.max(F.lit(1.0) - F.col("score")).alias("cd"),
                                         F.count(F.lit(1)).alias("nk"))
     core_d = cut_lineage(core_d.filter(F.col("nk") >= min_samples))
-    eps_row = core_d.agg(F.percentile("cd", F.lit(eps_quantile))).first()
+    eps_row = core_d.agg(F.percentile_approx("cd", eps_quantile, 100_000)).first()
     if eps_row is None or eps_row[0] is None:
         return uv.select("paper_id", F.lit(-1).alias("topic"))
     eps = float(eps_row[0])

@@ -51,6 +51,19 @@ def build_corpus(spark: SparkSession, root: str, out: str | None = None) -> Data
     return spark.read.parquet(cpath)
 
 
+def audit_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the corpus and account for every landed record.
+
+    Dropped records go to the table ``quarantine`` under ``out`` with the rule
+    that dropped them; the result counts outcomes per source.
+    """
+    out = out or run_folder(spark, "audit_build")
+    complete = build_corpus(spark, root, out)
+    unified = spark.read.parquet(f"{out}/unified")
+    dropped = spark.read.parquet(stages.write_stage(q.dropped_rows(unified, complete), out, "quarantine"))
+    return q.outcome_counts(complete, dropped)
+
+
 def quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return q.quality_profile(inputs.papers(spark, root))
 

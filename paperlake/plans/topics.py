@@ -40,6 +40,13 @@ def lda_topics(spark: SparkSession, root: str) -> DataFrame:
     return tp.lda_topics(cut_lineage(inputs.processed(spark, root)), k=10, passes=10, words=8)[0]
 
 
+def score_topic_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per-word likelihood bound and perplexity of the ten-topic model."""
+    processed = cut_lineage(inputs.processed(spark, root))
+    _, _, model, vocabulary = tp.lda_topics(processed, k=10, passes=10, words=8)
+    return tp.topic_model_fit(processed, model, vocabulary)
+
+
 def _lda_assignments(spark, root, proc=None):
     proc = proc if proc is not None else cut_lineage(inputs.processed(spark, root))
     words, dist, model, vocab = tp.lda_topics(proc, k=10, passes=10, words=20)

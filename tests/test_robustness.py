@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,27 @@ def test_search_leaves_vectors_in_place_and_breaks_ties_by_id(spark):
     queries = spark.createDataFrame([(1, [3.0, 6.0])], "query_id long, embedding array<float>")
     hits = retrieval.dense_search(vectors, queries, k=3).orderBy("rank").collect()
     assert [(r.rank, r.paper_id, round(r.score, 6)) for r in hits] == [(1, "a", 1.0), (2, "b", 1.0), (3, "e", 0.0)]
+
+
+def test_audit_accounts_for_every_record(spark, tables, tmp_path):
+    audit = {(r.source, r.outcome): r.n for r in corpus.audit_build(spark, tables["sf0.01"], str(tmp_path)).collect()}
+    unified, complete, dropped = (spark.read.parquet(str(tmp_path / t)) for t in ("unified", "complete", "quarantine"))
+    assert sum(audit.values()) == unified.count() == complete.count() + dropped.count()
+    assert sum(n for (_, outcome), n in audit.items() if outcome == "kept") == complete.count()
+    titles = {r.title for r in complete.select("title").collect()}
+    expected = Counter()
+    for r in unified.collect():
+        rule = ("short_title" if len(r.title or "") <= 10 else "short_abstract" if len(r.abstract or "") < 50
+                else "no_authors" if not r.authors else "bad_year" if not 1990 <= (r.year or 0) <= 2025 else "valid")
+        assert rule != "valid" or r.title in titles
+        expected[r.source, rule] += 1
+    rules = {k: n for k, n in expected.items() if k[1] != "valid"}
+    assert rules == {k: n for k, n in audit.items() if k[1] not in ("kept", "duplicate")}
+
+
+def test_a_fitting_topic_model_has_low_perplexity(spark):
+    docs = spark.createDataFrame([(f"p{i}", (["cat", "dog"] if i % 2 else ["bond", "loan"]) * 10) for i in range(40)],
+                                 "paper_id string, tokens array<string>")
+    _, _, model, vocabulary = topics.lda_topics(docs, k=2, passes=20, words=2, no_above=1.0)
+    value = {r.metric: r.value for r in topics.topic_model_fit(docs, model, vocabulary).collect()}
+    assert 1.5 < value["perplexity"] < 4.5 and value["log_likelihood"] < 0
