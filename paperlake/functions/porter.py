@@ -157,19 +157,3 @@ def _stem_arrays(tokens: pd.Series) -> pd.Series:
 def stem_tokens(c: Column) -> Column:
     """Porter stems of an array of lowercase tokens, order and repeats kept."""
     return _stem_arrays(c)
-
-
-def stem_long_tokens(c: Column) -> Column:
-    """Porter stems of the tokens longer than 3 characters; shorter ones stay."""
-    return _stem_long(c)
-
-
-def _stem_long_list(arr):
-    if arr is None:
-        return None
-    return [porter_stem(t) if t is not None and len(t) > 3 else t for t in arr]
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _stem_long(tokens: pd.Series) -> pd.Series:
-    return tokens.map(_stem_long_list)
