@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.ordering import numbered
+from paperlake.functions.ranking import numbered
 from paperlake.session import read_table
 
 END = "<|end|>\n"

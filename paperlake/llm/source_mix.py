@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlake.llm.ordering import numbered
+from paperlake.functions.ranking import numbered
 from paperlake.session import fresh_table, read_table
 
 # Each source is cut into this many seeded slices, which are ordered in parallel.

@@ -84,7 +84,6 @@ def _features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[
                 weight[able] = np.maximum(weight[able], np.where(names[at] == name, odds[at], 0.0))
             hit, strong = weight > 0, weight > 3
             second = np.flatnonzero(np.isin(bytescan.span_hashes(prefix, starts, ends), person))
-            second = second[np.argsort(second)]
             hits = np.flatnonzero(hit)
             close = hits[_near(hits, second, 3)]
 
