@@ -44,6 +44,21 @@ def dedup_by_priority(papers: DataFrame, key: str = "title",
                                          F.col("paper_id")])
 
 
+def merge_papers(stored: DataFrame, landed: DataFrame, priority=SOURCE_PRIORITY) -> DataFrame:
+    """The best paper of each exact title among ``stored`` and ``landed``, and what ``change`` that is.
+
+    Both sides are valid papers. The best source wins, then a stored paper,
+    then the smallest id. ``change`` is kept if the winner was stored, replaced
+    if it landed over a stored paper of that title, and added otherwise.
+    """
+    both = stored.select(*PAPER_COLUMNS, F.lit(0).alias("landed")).unionByName(
+        landed.select(*PAPER_COLUMNS, F.lit(1).alias("landed")))
+    order = F.struct(source_rank(F.col("source"), priority).alias("source_rank"), "landed", *PAPER_COLUMNS)
+    best = both.groupBy("title").agg(F.min(order).alias("best"), F.min("landed").alias("first_seen"))
+    change = F.when(F.col("best.landed") == 0, "kept").when(F.col("first_seen") == 0, "replaced").otherwise("added")
+    return best.select(*[F.col(f"best.{c}").alias(c) for c in PAPER_COLUMNS], change.alias("change"))
+
+
 def dropped_rows(papers: DataFrame, kept: DataFrame, min_year: int = 1990, max_year: int = 2025) -> DataFrame:
     """The rows of ``papers`` that are not in ``kept``, each with the first rule that dropped it.
 

@@ -28,6 +28,19 @@ def _score_order(score: str, id_col: str) -> list[Column]:
     return [F.round(F.col(score), TIE_DECIMALS).desc(), F.col(id_col).asc()]
 
 
+def postings_of(docs: DataFrame, terms: str = "terms", id_col: str = "paper_id") -> DataFrame:
+    """(term, paper_id, dl, tf): how often each term stands in a paper of ``dl`` terms."""
+    d = docs.select(F.col(id_col).alias("paper_id"), F.size(terms).cast("int").alias("dl"), F.explode(terms).alias("term"))
+    return d.groupBy("term", "paper_id", "dl").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+
+
+def term_weights(frequencies: DataFrame, n_docs: int) -> DataFrame:
+    """Adds ``idf`` to (term, df); a negative one becomes 0.25 times the mean over all terms."""
+    raw = cut_lineage(frequencies.withColumn("raw", F.log((F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5))))
+    mean_raw = raw.agg(F.avg("raw")).first()[0] or 0.0
+    return raw.withColumn("idf", F.when(F.col("raw") < 0, F.lit(0.25 * mean_raw)).otherwise(F.col("raw"))).drop("raw")
+
+
 def bm25_index(docs: DataFrame, terms: str = "terms", id_col: str = "paper_id") -> DataFrame:
     """Postings with BM25 statistics: (term, paper_id, tf, dl, df, idf, avgdl).
 
@@ -40,15 +53,8 @@ def bm25_index(docs: DataFrame, terms: str = "terms", id_col: str = "paper_id")
     d = cut_lineage(docs.select(F.col(id_col).alias("paper_id"), F.col(terms).alias("_t")))
     stats = d.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_t")).alias("avgdl")).first()
     n_docs, avgdl = int(stats["n"]), float(stats["avgdl"] or 0.0)
-    postings = d.select("paper_id", F.size("_t").cast("int").alias("dl"),
-                        F.explode("_t").alias("term")) \
-        .groupBy("term", "paper_id", "dl").agg(F.count(F.lit(1)).cast("int").alias("tf"))
-    dfs = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn(
-        "raw", F.log((F.lit(n_docs) - F.col("df") + 0.5) / (F.col("df") + 0.5)))
-    dfs = cut_lineage(dfs)
-    mean_raw = dfs.agg(F.avg("raw")).first()[0] or 0.0
-    dfs = dfs.withColumn("idf", F.when(F.col("raw") < 0, F.lit(0.25 * mean_raw))
-                         .otherwise(F.col("raw"))).drop("raw")
+    postings = postings_of(d, "_t")
+    dfs = term_weights(postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")), n_docs)
     idx = postings.join(checked_broadcast(dfs, 5_000_000), "term")
     return idx.select("term", "paper_id", "tf", "dl", F.col("df").cast("long"), "idf",
                       F.lit(avgdl).alias("avgdl"))

@@ -64,6 +64,20 @@ def audit_build(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return q.outcome_counts(complete, dropped)
 
 
+def update_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge newly landed records into the stored corpus.
+
+    The updated table goes to ``corpus`` under ``out``, the number of papers
+    kept, replaced and added to ``changes``.
+    """
+    out = out or run_folder(spark, "update_corpus")
+    merged = q.merge_papers(q.filter_valid(inputs.papers(spark, root)), q.filter_valid(unify_sources(spark, root)))
+    table = q.with_lengths(merged).select(*q.PAPER_COLUMNS, "title_len", "abstract_len", "n_authors", "change")
+    table = spark.read.parquet(stages.write_stage(table, out, "corpus"))
+    stages.write_stage(table.groupBy("change").count(), out, "changes")
+    return table
+
+
 def quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return q.quality_profile(inputs.papers(spark, root))
 

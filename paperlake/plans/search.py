@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ..operators import retrieval as rt
 from ..operators import text as tops
-from ..session import checked_broadcast, cut_lineage, run_folder
-from ..sources import stages
+from ..functions.vectors import hashing_encoder
+from ..session import cut_lineage, run_folder
+from ..sources import search_index, stages
 from . import inputs
 from ..functions import text as _tx
 
@@ -100,9 +101,6 @@ def evaluate_retrieval(spark: SparkSession, root: str, out: str | None = None) -
     the three retrievers on the other judgments and store everything."""
     out = out or run_folder(spark, "evaluate_retrieval")
     index = stages.load_or_build(spark, f"{out}/bm25_index", lambda: _index(spark, root))
-    from ..functions.vectors import unit_vectors
-    unit = unit_vectors(inputs.minilm(spark, root), "paper_id", "embedding")
-    unit.write.mode("overwrite").parquet(f"{out}/unit_vectors")
     judg = inputs.judgments(spark, root)
     tune, rest = _tuning_split(judg)
     tuning = rt.tune_hybrid_weights(cut_lineage(_lexical(spark, root, tune, 50, index)),
@@ -110,30 +108,31 @@ def evaluate_retrieval(spark: SparkSession, root: str, out: str | None = None) -
     weights = rt.chosen_weights(tuning)
     res = rt.compare_retrievers(_three_runs(spark, root, rest, weights, index), rest) \
         .withColumn("bm25_weight", F.lit(float(weights[0])))
-    res.write.mode("overwrite").parquet(f"{out}/evaluation")
-    tuning.write.mode("overwrite").parquet(f"{out}/tuning")
+    res.write.parquet(f"{out}/evaluation")
+    tuning.write.parquet(f"{out}/tuning")
     return spark.read.parquet(f"{out}/evaluation")
 
 
 def answer_search(spark: SparkSession, root: str, queries: DataFrame | None = None,
-                  k: int = 10) -> DataFrame:
+                  k: int = 10, index: str | None = None) -> DataFrame:
     """Serve free-text searches: lexical and dense candidates, fused, with
     paper details and summaries.
 
-    ``queries`` is a table of (query_id, query).  The dense side encodes the
-    query text with the same offline encoder as the stored document vectors
-    it is compared with; the default query table is the judged queries.
+    ``queries`` is a table of (query_id, query), by default the judged
+    queries.  ``index`` is the folder of a saved search index; it is built on
+    the first call and later calls only read it.  Texts and queries are
+    encoded by the same offline encoder.
     """
-    from ..functions.vectors import hashing_encoder
-    q = queries if queries is not None else inputs.judgments(spark, root).select("query_id", "query")
-    q = checked_broadcast(q.filter(F.col("query").isNotNull()))
+    index = index or run_folder(spark, "answer_search")
     papers = inputs.papers(spark, root)
-    lex = cut_lineage(rt.bm25_search(_index(spark, root), q, 50))
-    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
-    docs = hashing_encoder(papers.select("paper_id", text.alias("t")), F.col("t"), "embedding")
-    qv = hashing_encoder(q, F.col("query"), "embedding").select("query_id", "embedding")
-    dn = cut_lineage(rt.dense_search(docs.select("paper_id", "embedding"), qv, 50))
-    hits = rt.hybrid_search(lex, dn, (0.3, 0.7), k)
+    if search_index.is_empty(spark, index):
+        text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("abstract", F.lit("")))
+        encoded = hashing_encoder(papers.select("paper_id", text.alias("t")), F.col("t"), "embedding")
+        search_index.add_papers(spark, index, papers, encoded.select("paper_id", "embedding"))
+    q = queries if queries is not None else inputs.judgments(spark, root).select("query_id", "query")
+    q = q.filter(F.col("query").isNotNull())
+    asked = hashing_encoder(q, F.col("query"), "embedding").select("query_id", "embedding")
+    hits = search_index.search(spark, index, q, asked, k)
     return rt.search_digest(hits, papers, inputs.labels(spark, root))
 
 

@@ -11,6 +11,7 @@ from ..session import run_folder
 from ..sources import stages
 from . import inputs
 from ..functions import sql_text as _sq
+from ..functions import text as _tx
 
 
 def _cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -39,9 +40,8 @@ def tokenize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lemmatize(spark: SparkSession, root: str) -> DataFrame:
-    toks = tokenize(spark, root)
-    lex = tops.suffix_lexicon(toks, "tokens")
-    return tops.lemmatize(toks, lex, "tokens").select("paper_id", "lemmas")
+    """Base forms by the suffix rule; it gives what a lexicon of the corpus's own words gives, without a join."""
+    return tokenize(spark, root).select("paper_id", F.transform("tokens", _tx.suffix_lemma).alias("lemmas"))
 
 
 def search_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def prepare_corpus(spark: SparkSession, root: str, out: str | None = None) -> Da
     processed = tops.preprocess_corpus(valid, profiles=inputs.language_profiles(spark, root))
     path = stages.write_stage(processed, out, "cleaned")
     table = spark.read.parquet(path)
-    tops.term_counts(table).write.mode("overwrite").parquet(f"{out}/vocabulary")
+    tops.term_counts(table).write.parquet(f"{out}/vocabulary")
     return table
 
 

@@ -107,12 +107,12 @@ def topic_model_corpus(spark: SparkSession, root: str, out: str | None = None) -
     vecs = inputs.vectors(spark, root)
     dens = cut_lineage(tp.density_topics(vecs, min_topic_size=25))
     dens = tp.reassign_outliers(vecs, dens)
-    km.write().overwrite().save(f"{out}/models/kmeans")
+    km.write().save(f"{out}/models/kmeans")
     if lda is not None:
-        lda.write().overwrite().save(f"{out}/models/lda")
-    words.write.mode("overwrite").parquet(f"{out}/topic_words")
-    tp.topic_coherence(words, proc).write.mode("overwrite").parquet(f"{out}/coherence")
-    tp.class_tfidf(proc, dens).write.mode("overwrite").parquet(f"{out}/density_topic_words")
+        lda.write().save(f"{out}/models/lda")
+    words.write.parquet(f"{out}/topic_words")
+    tp.topic_coherence(words, proc).write.parquet(f"{out}/coherence")
+    tp.class_tfidf(proc, dens).write.parquet(f"{out}/density_topic_words")
     table = proc.select("paper_id") \
         .join(smallest_label(inputs.labels(spark, root)), "paper_id", "left") \
         .join(clusters.withColumnRenamed("cluster", "kmeans_cluster"), "paper_id", "left") \

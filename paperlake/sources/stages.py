@@ -3,11 +3,14 @@ saved indexes and models, and evaluation reports.
 
 Everything is Parquet (or MLlib's own format for models) below a folder the
 caller names, so each stage can be reloaded by any later job or executor.
+Tables are only added: a write to a place that holds a table fails, and what
+grows or is replaced over time is a folder of tables with new names.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +29,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def finished_tables(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Paths of the tables directly below ``folder`` that were written to the end, in order of name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    return [f"{folder}/{name}" for name in names if _exists(spark, f"{folder}/{name}/{marker}")]
+
+
 def write_stage(df: DataFrame, root: str, stage: str) -> str:
     """Write ``df`` as the Parquet checkpoint of ``stage``; returns its path."""
     path = f"{root.rstrip('/')}/{stage}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
@@ -70,7 +81,7 @@ def store_embeddings(vectors: DataFrame, root: str, models: dict[str, str] | Non
     """
     vpath = f"{root.rstrip('/')}/vectors"
     mpath = f"{root.rstrip('/')}/manifest"
-    vectors.write.mode("overwrite").partitionBy("method").parquet(vpath)
+    vectors.write.partitionBy("method").parquet(vpath)
     stored = vectors.sparkSession.read.parquet(vpath)
     man = embedding_manifest(stored)
     names = models or {}
@@ -78,24 +89,24 @@ def store_embeddings(vectors: DataFrame, root: str, models: dict[str, str] | Non
         if names else None
     man = man.withColumn("model", F.try_element_at(mapping, F.col("method"))
                          if mapping is not None else F.lit(None).cast("string"))
-    man.write.mode("overwrite").parquet(mpath)
+    man.write.parquet(mpath)
     return vpath, mpath
 
 
 def load_or_build(spark: SparkSession, path: str, build) -> DataFrame:
-    """Reuse the table saved at ``path`` if complete, else build, save and reload it."""
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Reuse the finished table saved below ``path``, else build, save and reload it."""
+    if not finished_tables(spark, path):
+        build().write.parquet(f"{path}/{uuid.uuid4().hex}")
+    return spark.read.parquet(finished_tables(spark, path)[0])
 
 
 def load_or_fit(spark: SparkSession, path: str, fit) -> PipelineModel:
-    """Reuse the pipeline model saved at ``path``, else fit and save it."""
-    if _exists(spark, path):
-        return PipelineModel.load(path)
-    model = fit()
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    """Reuse the finished pipeline model saved below ``path``, else fit and save it."""
+    if not finished_tables(spark, path, "finished/_SUCCESS"):
+        folder = f"{path}/{uuid.uuid4().hex}"
+        fit().write().save(f"{folder}/model")
+        spark.range(1).write.parquet(f"{folder}/finished")
+    return PipelineModel.load(finished_tables(spark, path, "finished/_SUCCESS")[0] + "/model")
 
 
 def metrics_report(reports: dict[str, DataFrame], path: str) -> DataFrame:
@@ -112,7 +123,7 @@ def metrics_report(reports: dict[str, DataFrame], path: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out.coalesce(1).write.mode("overwrite").json(path)
+    out.coalesce(1).write.json(path)
     return out.sparkSession.read.schema(
         "task string, method string, metric string, value double").json(path)
 
@@ -120,5 +131,5 @@ def metrics_report(reports: dict[str, DataFrame], path: str) -> DataFrame:
 def write_json_summary(spark: SparkSession, path: str, payload: dict) -> None:
     """Write a small JSON document (run facts such as counts) through Spark."""
     spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.text(path)
 

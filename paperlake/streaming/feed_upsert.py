@@ -5,18 +5,24 @@ The stream is read with Structured Streaming; every micro-batch is folded
 into the target with ``foreachBatch``.  The fold is associative and
 commutative (best row by version, then latest fetch, then smallest category;
 union of categories; count of rows), so arrival order and late rows do not
-change the result.  Each batch writes a new table version named by its batch
-id, computed only from the previous committed version, which makes a replayed
-batch overwrite its own output with the same rows: after a restart from the
-streaming checkpoint no row is lost or counted twice.
+change the result.  Each batch writes only its own folded rows, in a table
+named by the batch id, and now and then all batches so far are merged into a
+snapshot; readers merge the newest snapshot with the batches after it.  One
+finished table per batch id counts, so a batch that is replayed after a
+restart loses no row and counts none twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from ..sources.stages import finished_tables
+
+BATCHES_PER_SNAPSHOT = 50
 
 STATE_COLUMNS = ["base_id", "version", "title", "summary", "categories", "published",
                  "updated", "fetched_at", "n_rows"]
@@ -64,41 +70,38 @@ def final_table(state: DataFrame) -> DataFrame:
                         F.col("n_rows").cast("long").alias("n_rows"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _finished(spark: SparkSession, target: str) -> dict[tuple[str, int], str]:
+    """(kind, batch id) -> path of one finished table; the kind is batch or snapshot."""
+    found = {}
+    for path in finished_tables(spark, target):
+        kind, batch_id, _ = path.rsplit("/", 1)[-1].split("-")
+        found.setdefault((kind, int(batch_id)), path)
+    return found
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[int]:
-    """Batch ids of the complete state versions under ``target``."""
-    p, fs = _fs(spark, target)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _state(spark: SparkSession, target: str) -> DataFrame:
+    """One state row per base id over all finished batches."""
+    found = _finished(spark, target)
+    newest = max((batch_id for kind, batch_id in found if kind == "snapshot"), default=-1)
+    paths = [path for (kind, batch_id), path in found.items()
+             if (kind == "batch" and batch_id > newest) or (kind, batch_id) == ("snapshot", newest)]
+    if not paths:
+        raise FileNotFoundError(f"no finished batch under {target}")
+    return merge_states(spark.read.parquet(*paths))
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
-    """Fold one micro-batch into the newest committed version before it."""
-    earlier = [v for v in committed_versions(spark, target) if v < batch_id]
-    part = _partial(batch)
-    if earlier:
-        prev = spark.read.parquet(f"{target}/v={earlier[-1]}")
-        part = merge_states(prev.unionByName(part))
-    part.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
+    """Add one micro-batch to the target table, unless an earlier run finished it."""
+    found = _finished(spark, target)
+    if ("batch", batch_id) not in found:
+        _partial(batch).write.parquet(f"{target}/batch-{batch_id}-{uuid.uuid4().hex}")
+    if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0 and ("snapshot", batch_id) not in found:
+        _state(spark, target).write.parquet(f"{target}/snapshot-{batch_id}-{uuid.uuid4().hex}")
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The current table: the newest committed state version."""
-    versions = committed_versions(spark, target)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {target}")
-    return final_table(spark.read.parquet(f"{target}/v={versions[-1]}"))
+    """The current table: the newest version of every preprint seen so far."""
+    return final_table(_state(spark, target))
 
 
 def run_upsert(spark: SparkSession, source: str, schema, target: str, checkpoint: str,

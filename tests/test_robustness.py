@@ -113,6 +113,30 @@ def test_explanations_keep_accented_words(spark):
     assert words <= {"Café", "crème", "tea", "leaves"} and words
 
 
+def test_explanations_name_the_deciding_word(spark, tables):
+    """In the screened papers one word goes with each decision; most explanations must put it first."""
+    rows = spark.read.parquet(os.path.join(tables["sf0.01"], "screened_papers.parquet")).filter("label is not null").select(
+        "paper_id", "label", F.col("text").alias("text_feature"))
+    model, dim = classify.text_classifier(rows, 4096)
+    top = classify.explain_predictions(rows, model, dim).filter("rank = 1")
+    counts = top.groupBy("predicted_class", "word").count().collect()
+    for label in {r.predicted_class for r in counts}:
+        sizes = sorted((r["count"] for r in counts if r.predicted_class == label), reverse=True)
+        assert sizes[0] > 0.8 * sum(sizes)
+
+
+def test_a_lexicon_of_suffixes_gives_the_suffix_rule(spark):
+    from paperlake.functions.text import suffix_lemma
+    docs = spark.createDataFrame([("a", ["Walking", "sing", "used", "used", "x"]), ("b", [])], "paper_id string, tokens array<string>")
+    joined = text.lemmatize(docs, text.suffix_lexicon(docs)).select("paper_id", "lemmas")
+    assert sorted(joined.collect()) == sorted(docs.select("paper_id", F.transform("tokens", suffix_lemma)).collect())
+
+
+def test_summaries_need_no_shuffle(spark, tables):
+    papers = spark.read.parquet(os.path.join(tables["sf0.001"], "paper_corpus.parquet"))
+    assert "Exchange" not in summarize.with_summaries(papers)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_test_row_is_scored_in_cross_validation(spark):
     from pyspark.ml.functions import array_to_vector
     rows = [(f"p{i}", "A" if i % 2 else "B", [float(i % 2), 1.0]) for i in range(40)] + [("rare", "C", [0.0, 1.0])]
