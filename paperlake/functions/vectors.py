@@ -52,16 +52,13 @@ def _block_count(n: int, block: int) -> int:
 
 def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 probe_id: str = "probe_id", cand_id: str = "cand_id",
-                vec: str = "vec", exclude_self: bool = False,
-                group: str | None = None, block: int = 2048) -> DataFrame:
+                vec: str = "vec", exclude_self: bool = False, block: int = 2048) -> DataFrame:
     """Exact top-k candidates per probe by inner product.
 
     ``probes`` has (probe_id, vec) and ``candidates`` (cand_id, vec), vectors
     as double arrays of one dimension.  Returns (probe_id, cand_id, score,
     rank) with rank 1..k by score descending, ties by candidate id ascending.
     With ``exclude_self`` a candidate whose id equals the probe id is skipped.
-    With ``group`` (a column on both sides) a candidate of the probe's own
-    group is skipped, giving each probe its nearest foreign neighbours.
     """
     n_p = probes.count()
     n_c = candidates.count()
@@ -74,11 +71,10 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
         return probes.sparkSession.createDataFrame([], out_schema).withColumn(
             "rank", F.lit(0))
     r_blocks, c_blocks = _block_count(n_p, block), _block_count(n_c, block)
-    gp = [F.col(group).alias("grp")] if group else []
-    p = probes.select(F.col(probe_id).alias("probe_id"), F.col(vec).alias("vec"), *gp) \
+    p = probes.select(F.col(probe_id).alias("probe_id"), F.col(vec).alias("vec")) \
         .withColumn("_r", F.pmod(F.xxhash64("probe_id"), F.lit(r_blocks)).cast("int")) \
         .withColumn("_c", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
-    c = candidates.select(F.col(cand_id).alias("cand_id"), F.col(vec).alias("vec"), *gp) \
+    c = candidates.select(F.col(cand_id).alias("cand_id"), F.col(vec).alias("vec")) \
         .withColumn("_c", F.pmod(F.xxhash64("cand_id"), F.lit(c_blocks)).cast("int")) \
         .withColumn("_r", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))))
 
@@ -98,9 +94,6 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 j = pos.get(pid)
                 if j is not None:
                     scores[i, j] = -np.inf
-        if group:
-            same = left["grp"].to_numpy()[:, None] == right["grp"].to_numpy()[None, :]
-            scores[same] = -np.inf
         kk = min(k, scores.shape[1])
         out_p, out_c, out_s = [], [], []
         for i in range(scores.shape[0]):
@@ -171,6 +164,50 @@ def top_k_of_broadcast(probes: DataFrame, candidates: DataFrame, k: int, most_pr
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def spanning_labels(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Connected parts of a table of neighbours: the smallest row of each row's and of each column's part.
+
+    A column without neighbours gets the number of rows.
+    """
+    n = len(near)
+    rows = np.arange(n)
+    while True:
+        columns = np.where(near, rows[:, None], n).min(axis=0)
+        found = np.minimum(rows, np.where(near, columns[None, :], n).min(axis=1))
+        found = found[found]
+        if (found == rows).all():
+            return rows, columns
+        rows = found
+
+
+def links_within(points: DataFrame, distance: float, block: int = 2048) -> DataFrame:
+    """(src, dst) links that connect exactly the points that chains of close pairs connect.
+
+    ``points (paper_id, vec)`` are distinct unit vectors; a pair is close if 1
+    minus its inner product is at most ``distance``. Each two blocks meet in
+    one task, which links every point to one other of its connected part, so
+    the links grow with the points and not with the pairs.
+    """
+    blocks = _block_count(points.count(), block)
+    own = points.select("paper_id", "vec", F.pmod(F.xxhash64("paper_id"), F.lit(blocks)).cast("int").alias("own"))
+    left = own.select("paper_id", "vec", F.col("own").alias("a"), F.explode(F.sequence("own", F.lit(blocks - 1))).alias("b"))
+    right = own.select("paper_id", "vec", F.explode(F.sequence(F.lit(0), "own")).alias("a"), F.col("own").alias("b"))
+    id_type = points.schema["paper_id"].dataType
+    links = T.StructType([T.StructField("src", id_type), T.StructField("dst", id_type)])
+
+    def connect(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        names, others = one["paper_id"].to_numpy(), other["paper_id"].to_numpy()
+        if not len(names) or not len(others):
+            return pd.DataFrame({"src": names[:0], "dst": names[:0]})
+        near = 1.0 - np.vstack(one["vec"].to_numpy()) @ np.vstack(other["vec"].to_numpy()).T <= distance
+        rows, columns = spanning_labels(near)
+        linked, reached = rows != np.arange(len(rows)), columns < len(rows)
+        return pd.DataFrame({"src": np.concatenate([names[linked], others[reached]]),
+                             "dst": np.concatenate([names[rows[linked]], names[columns[reached]]])})
+
+    return left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(connect, links).filter("src != dst")
+
+
 def _window(by: str, order: list[Column]):
     from pyspark.sql import Window
     return Window.partitionBy(by).orderBy(*order)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import top_n
-from ..functions.vectors import connected_components, exact_top_k, unit_vectors
-from ..session import cut_lineage, fresh_table
+from ..functions.vectors import connected_components, exact_top_k, links_within, unit_vectors
+from ..session import cut_lineage
 
 
 # ---------------------------------------------------------------- TF-IDF
@@ -322,20 +322,14 @@ def paper_unit_vectors(vectors: DataFrame, method: str = "minilm") -> DataFrame:
 
 
 def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: int = 5,
-                   eps_quantile: float = 0.5, method: str = "minilm",
-                   max_rounds: int = 64) -> DataFrame:
+                   eps_quantile: float = 0.5, method: str = "minilm") -> DataFrame:
     """Topics as dense regions of the embedding space; noise papers get -1.
 
     DBSCAN on cosine distance.  A paper's core distance is its distance to
     its ``min_samples``-th nearest other paper; eps is the ``eps_quantile`` of
-    the core distances, and papers within it are core points.  Core points
-    closer than eps are connected, and the connected groups are found
-    exactly: groups start from the nearest-neighbour links within eps, then
-    Boruvka rounds give every core point its nearest core point of another
-    group (a blocked exact search that never writes a pair out), each group
-    keeps its closest such link, and links within eps merge groups, so a
-    round at least halves the groups that can still merge.  Other papers
-    join the group of their nearest core point if it is within eps.  Groups
+    the core distances, and papers within it are core points.  Chains of core
+    points closer than eps form a group.  Other papers join the group of their
+    nearest core point if it is within eps.  Groups
     under ``min_topic_size`` papers are noise.  Topics
     are numbered by falling size, ties by smallest member id.
     """
@@ -352,36 +346,7 @@ def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: in
     eps = float(eps_row[0])
     core = cut_lineage(core_d.filter(F.col("cd") <= eps)
                        .select(F.col("probe_id").alias("paper_id")).join(uv, "paper_id"))
-    # Seed the groups with the nearest-neighbour links already at hand (core
-    # pairs within eps); the rounds below only join the remaining fragments.
-    ids = core.select(F.col("paper_id").alias("node"))
-    seed_links = nn.filter(F.lit(1.0) - F.col("score") <= eps) \
-        .join(ids.withColumnRenamed("node", "probe_id"), "probe_id", "left_semi") \
-        .join(ids.withColumnRenamed("node", "cand_id"), "cand_id", "left_semi") \
-        .select(F.col("probe_id").alias("src"), F.col("cand_id").alias("dst"))
-    seeded = connected_components(ids, seed_links)
-    labels = fresh_table(core.join(seeded.withColumnRenamed("node", "paper_id"), "paper_id")
-                         .select("paper_id", F.col("component").alias("grp"), "vec"))
-    for _ in range(max_rounds):
-        near = exact_top_k(labels.withColumnRenamed("paper_id", "probe_id"),
-                           labels.withColumnRenamed("paper_id", "cand_id"), 1, group="grp")
-        near = fresh_table(near.filter(F.lit(1.0) - F.col("score") <= eps))
-        g = labels.select("paper_id", "grp")
-        links = near \
-            .join(g.withColumnRenamed("paper_id", "probe_id"), "probe_id") \
-            .join(g.select(F.col("paper_id").alias("cand_id"), F.col("grp").alias("to")),
-                  "cand_id") \
-            .groupBy("grp").agg(F.min(F.struct(F.lit(1.0) - F.col("score"), "to")).alias("_b")) \
-            .select(F.col("grp").alias("src"), F.col("_b.to").alias("dst"))
-        links = fresh_table(links)
-        if links.limit(1).count() == 0:
-            break
-        merged = connected_components(g.select(F.col("grp").alias("node")).distinct(), links)
-        labels = fresh_table(labels.join(merged.withColumnRenamed("node", "grp"), "grp")
-                             .select("paper_id", F.col("component").alias("grp"), "vec"))
-    else:
-        raise RuntimeError(f"dense regions did not settle in {max_rounds} rounds")
-    comp = labels.select(F.col("paper_id").alias("node"), F.col("grp").alias("component"))
+    comp = connected_components(core.select(F.col("paper_id").alias("node")), cut_lineage(links_within(core, eps)))
     others = uv.join(core.select("paper_id"), "paper_id", "left_anti")
     border = exact_top_k(others.withColumnRenamed("paper_id", "probe_id"),
                          core.withColumnRenamed("paper_id", "cand_id"), 1) \

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from paperlake.operators import classify as cl
 from paperlake.operators import topics as tp
@@ -83,15 +87,49 @@ def test_dominant_topic_edge_rows(spark):
     assert got == {"a": 1, "b": 0, "c": -1, "d": -1, "e": -1}
 
 
-def test_nearest_foreign_neighbour_with_masked_blocks(spark):
+def test_nearest_neighbours_without_any_candidate(spark):
     from paperlake.functions.vectors import exact_top_k
-    rows = [("a", "g", [1.0, 0.0]), ("b", "g", [0.0, 1.0]), ("c", "h", [0.6, 0.8])]
-    df = spark.createDataFrame(rows, "id string, grp string, vec array<double>")
-    same = df.filter("grp = 'g'")
-    # every candidate shares the probe's group: no rows, and no error
-    assert exact_top_k(same.withColumnRenamed("id", "probe_id"),
-                       same.withColumnRenamed("id", "cand_id"), 1, group="grp").count() == 0
-    got = {r["probe_id"]: r["cand_id"] for r in exact_top_k(
-        df.withColumnRenamed("id", "probe_id"), df.withColumnRenamed("id", "cand_id"), 1,
-        group="grp").collect()}
-    assert got == {"a": "c", "b": "c", "c": "b"}
+    one = spark.createDataFrame([("a", [1.0, 0.0])], "id string, vec array<double>")
+    assert exact_top_k(one.withColumnRenamed("id", "probe_id"), one.withColumnRenamed("id", "cand_id"), 1,
+                       exclude_self=True).count() == 0
+
+
+def test_links_connect_what_chains_of_close_pairs_connect(spark):
+    from paperlake.functions.vectors import connected_components, links_within
+    angles = {f"p{i:02d}": 0.1 * i + (1.0 if i >= 20 else 0.0) for i in range(40)}  # two long chains with a gap
+    df = spark.createDataFrame([(k, [math.cos(a), math.sin(a)]) for k, a in angles.items()], "paper_id string, vec array<double>")
+    links = links_within(df, 1 - math.cos(0.11), block=7)
+    assert links.count() < 40 * 7
+    got = connected_components(df.select(F.col("paper_id").alias("node")), links)
+    assert {r.node: r.component for r in got.collect()} == {k: "p00" if k < "p20" else "p20" for k in angles}
+
+
+def test_density_topics_match_a_single_machine_version(spark, tables):
+    """DBSCAN over all pairs in NumPy finds the same groups among the stored topic vectors."""
+    stored = spark.read.parquet(f"{tables['sf0.01']}/topic_vectors.parquet").withColumn("method", F.lit("minilm"))
+    got = {r.paper_id: r.topic for r in tp.density_topics(stored, min_topic_size=20).collect()}
+    vectors = {r.paper_id: r.embedding for r in stored.filter("embedding is not null").collect()}
+    ids = sorted(vectors)
+    x = np.array([vectors[i] for i in ids], dtype=float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    far = 1.0 - x @ x.T
+    np.fill_diagonal(far, np.inf)
+    reach = np.sort(far, axis=1)[:, 4]
+    eps = np.sort(reach)[math.ceil(len(ids) * 0.5) - 1]
+    core, group = reach <= eps, {}
+    for start in np.flatnonzero(core):
+        todo = [start]
+        while todo:
+            i = todo.pop()
+            if i not in group:
+                group[i] = start
+                todo += [j for j in np.flatnonzero(core & (far[i] <= eps)) if j not in group]
+    for i in np.flatnonzero(~core):
+        j = np.where(core, far[i], np.inf).argmin()
+        if far[i, j] <= eps:
+            group[i] = group[j]
+    size = Counter(group.values())
+    want = {ids[i]: group[i] if size.get(group.get(i), 0) >= 20 else -1 for i in range(len(ids)) if i in group}
+    want |= {name: -1 for name in ids if name not in want}
+    assert set(got) == set(want) and len(set(want.values())) > 1
+    assert len(set(got.values())) == len(set(want.values())) == len({(got[i], want[i]) for i in ids})
