@@ -9,8 +9,10 @@ and the name of a string is its earliest position, so a string "also starts
 earlier" exactly when a position isn't its own name.
 
 A string of full length is represented by the smallest half-length name
-inside it. Neighbouring positions mostly share that name, so the first
-rounds sort one row for each run of positions, not one for each byte.
+inside it, at its leftmost place. Neighbouring positions mostly share that
+place, so the first rounds sort one row for each run of positions, not one
+for each byte. Equal strings have it at different places, so no run repeats
+a string of its own.
 """
 
 from __future__ import annotations
@@ -27,14 +29,16 @@ from paperlake.llm import bytescan
 from paperlake.llm.filters import NameFilter, repeated_names
 from paperlake.session import fresh_table, read_table
 
-# A run of positions longer than this (endless repetition of one sign) is cut.
+# A run of positions longer than this is cut.
 LONGEST_RUN = 256
 # Runs travel as one number, start * PACK + size.
 PACK = 512
+# Runs whose whole strings are sent in one batch; text with a short period has nearly as many runs as bytes.
+BATCH_RUNS = 1 << 16
 
 
 def position_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts that share their smallest half-length name.
+    """Runs of string starts that share the leftmost place of their smallest half-length name.
 
     Returns the first start, the number of starts and the name of each run.
     Only starts whose ``length`` bytes lie inside one document count.
@@ -44,7 +48,7 @@ def position_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     prefix = bytescan.prefix_hashes(data)
-    names = bytescan.mix(bytescan.span_hashes(prefix, slice(0, len(data) - half + 1), slice(half, None)))
+    halves = names = bytescan.mix(bytescan.span_hashes(prefix, slice(0, len(data) - half + 1), slice(half, None)))
     width, done = length - half + 1, 1
     while done < width:
         step = min(done, width - done)
@@ -57,7 +61,8 @@ def position_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     valid = np.cumsum(inside[:-1]) > 0
     begins = np.empty(n, bool)
     begins[0] = True
-    np.not_equal(names[1:], names[:-1], out=begins[1:])
+    np.equal(halves[:n - 1], names[:-1], out=begins[1:])  # the smallest name is left behind
+    begins[1:] |= names[1:] != names[:-1]
     begins[offsets[long]] = True
     begins[1:] |= valid[1:] != valid[:-1]
     starts = np.flatnonzero(begins)
@@ -89,18 +94,26 @@ def _strings_of(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast
             starts, sizes, names = position_runs(data, offsets, length)
             hit = repeats.may_hold(names)
             starts, sizes, names = starts[hit], sizes[hit], names[hit]
-            doc = np.searchsorted(offsets, starts, "right") - 1
-            lengths = sizes + length - 1
-            if whole:
-                ends = np.cumsum(lengths)
-                take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-                strings = pa.Array.from_buffers(pa.binary(), len(starts), [
-                    None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[take])])
-            else:
-                strings = bytescan.span_hashes(bytescan.prefix_hashes(data), starts, starts + lengths).view(np.int64)
-            yield pa.record_batch({
-                "name": names.view(np.int64), "string": strings, "id": batch.column("id").take(pa.array(row + doc)),
-                "at": starts - offsets[doc], "size": sizes})
+            step = BATCH_RUNS if whole else max(len(starts), 1)
+            for part in range(0, len(starts), step):
+                yield _strings_at(batch.column("id"), row, data, offsets, length, whole,
+                                  *(x[part:part + step] for x in (starts, sizes, names)))
+
+
+def _strings_at(ids: pa.Array, row: int, data: np.ndarray, offsets: np.ndarray, length: int, whole: bool,
+                starts: np.ndarray, sizes: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    lengths = sizes + length - 1
+    if whole:
+        ends = np.cumsum(lengths)
+        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+        strings = pa.Array.from_buffers(pa.binary(), len(starts), [
+            None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[take])])
+    else:
+        strings = bytescan.span_hashes(bytescan.prefix_hashes(data), starts, starts + lengths).view(np.int64)
+    return pa.record_batch({
+        "name": names.view(np.int64), "string": strings, "id": ids.take(pa.array(row + doc)),
+        "at": starts - offsets[doc], "size": sizes})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast) -> Iterator[pa.RecordBatch]:

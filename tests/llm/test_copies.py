@@ -62,6 +62,18 @@ def test_repeated_text(spark, rng, same_rows, length):
     assert sorted(got, key=repr) == sorted(removed_by_force(rows, length), key=repr)
 
 
+def cut_texts(found):
+    return [(r.doc_id, r.n_bytes, bytes(r.kept), [s.asDict() for s in r.removed]) for r in found.collect()]
+
+
+@pytest.mark.parametrize("texts", [["a" * 200], ["a" * 200] * 2, ["a" * 611], ["a" * 355] * 2, ["x" + " and" * 60 + "y"],
+                                   ["=" * 120 + "-" * 120, "-" * 130]])
+def test_text_that_repeats_itself(spark, texts):
+    rows = list(enumerate(texts))
+    found = remove_repeated_text(spark.createDataFrame(rows, ROW))
+    assert sorted(cut_texts(found), key=repr) == sorted(removed_by_force(rows, 100), key=repr)
+
+
 def components_by_force(rows, words, percent):
     sets = {}
     for i, text in rows:
