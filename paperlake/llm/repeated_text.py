@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm import bytescan
@@ -100,6 +100,12 @@ def _strings_of(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast
                                   *(x[part:part + step] for x in (starts, sizes, names)))
 
 
+def _of_shared_ids(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The rows whose id may stand in other rows as well."""
+    for batch in batches:
+        yield batch.filter(pa.array(shared.value.may_hold(batch.column("id_name").to_numpy().view(np.uint64))))
+
+
 def _strings_at(ids: pa.Array, row: int, data: np.ndarray, offsets: np.ndarray, length: int, whole: bool,
                 starts: np.ndarray, sizes: np.ndarray, names: np.ndarray) -> pa.RecordBatch:
     doc = np.searchsorted(offsets, starts, "right") - 1
@@ -176,26 +182,61 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     halves = docs.select("text").mapInArrow(lambda it: _half_names(it, length), "name long, n long")
     known = spark.sparkContext.broadcast(repeated_names(halves))
 
+    def fields(whole: bool, kind: str) -> str:
+        return f"name long, string {'binary' if whole else 'long'}, id {kind}, at long, size long"
+
     def strings(names: Broadcast, whole: bool) -> DataFrame:
-        kind = "binary" if whole else "long"
-        return (docs.mapInArrow(lambda it: _strings_of(it, length, names, whole),
-                                f"name long, string {kind}, id {id_type}, at long, size long")
+        return (docs.mapInArrow(lambda it: _strings_of(it, length, names, whole), fields(whole, id_type))
                 .groupBy("name", "string").agg(F.min(F.struct("id", "at", "size")).alias("place")))
 
+    def rest(i: Column) -> Column:
+        return F.xxhash64(F.substring("string", i.cast("int") + 1, F.lit(length)))
+
     # A name that always comes with the same string needs no closer look: its first place doesn't repeat, all others do.
     distinct = fresh_table(strings(known, whole=False).select("name", "place"))
     alone = (distinct.groupBy("name").agg(F.count("*").alias("n"), F.min("place").alias("place")).filter("n = 1")
-             .select("place", "place.size"))
+             .select("name", "place", "place.size"))
     several = spark.sparkContext.broadcast(repeated_names(distinct.select("name", F.lit(1).alias("n"))))
     full = (strings(several, whole=True).repartition("name")  # the strings under a name are then compared in place
             .select("name", "string", "place", F.explode(F.sequence(F.lit(0), F.col("place.size") - 1)).alias("i"))
-            .groupBy("name", F.xxhash64(F.substring("string", F.col("i").cast("int") + 1, F.lit(length))).alias("rest"))
+            .groupBy("name", rest(F.col("i")).alias("rest"))
             .agg(F.min(F.struct("place.id", (F.col("place.at") + F.col("i")).alias("at"))).alias("place"))
-            .select("place", F.lit(1).alias("size")))
-    first = (alone.select("place.id", "place.at", "size").unionByName(full.select("place.id", "place.at", "size"))
-             .groupBy(F.col("id").alias("first_id")).agg(F.collect_list(F.col("at") * PACK + F.col("size")).alias("first")))
+            .withColumn("size", F.lit(1)))
+
+    def first_places(alone: DataFrame, full: DataFrame) -> DataFrame:
+        return alone.select("place.id", "place.at", "size").unionByName(full.select("place.id", "place.at", "size"))
+
+    repeated_ids = repeated_names(docs.select(F.xxhash64("id").alias("name"), F.lit(1).alias("n")))
+    if repeated_ids.bits.any():
+        # An id doesn't tell its rows apart, their texts do: each row gets the first places that lie in its own text.
+        shared = spark.sparkContext.broadcast(repeated_ids)
+        row = F.struct("id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+        row_type = f"struct<id:{id_type},digest:string>"
+        named = docs.select(row.alias("id"), "text", F.xxhash64("id").alias("id_name"))
+
+        def own(names: Broadcast, whole: bool) -> DataFrame:
+            return named.mapInArrow(lambda it: _strings_of(_of_shared_ids(it, shared), length, names, whole),
+                                    fields(whole, row_type)).withColumnRenamed("id", "row")
+
+        alone, full = fresh_table(alone), fresh_table(full)
+        here = F.col("row.id").eqNullSafe(F.col("place.id")) & (F.col("at") == F.col("place.at"))
+        in_runs = own(known, whole=False).select("name", "row", "at", "size").distinct().join(
+            alone.select("name", "place"), "name")
+        in_full = (own(several, whole=True).distinct()
+                   .select("name", "string", "row", "at", F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("i"))
+                   .select("name", rest(F.col("i")).alias("rest"), "row", (F.col("at") + F.col("i")).alias("at"))
+                   .join(full, ["name", "rest"]))
+        single = docs.groupBy("id").agg(F.count("*").alias("n"), F.first(row).alias("row")).filter("n = 1").select(
+            F.col("id").alias("of"), "row")
+        first = (first_places(alone, full).join(single.hint("merge"), F.col("id").eqNullSafe(F.col("of")))
+                 .select("row", "at", "size")
+                 .unionByName(in_runs.filter(here).select("row", "at", "size"))
+                 .unionByName(in_full.filter(here).select("row", "at", "size")).distinct())
+    else:
+        row, first = F.col("id"), first_places(alone, full).withColumnRenamed("id", "row")
+    first = first.groupBy(F.col("row").alias("of")).agg(F.collect_list(F.col("at") * PACK + F.col("size")).alias("first"))
     # The list grows with the documents, so it isn't broadcast however small it looks.
-    return (docs.join(first.hint("merge"), F.col("id").eqNullSafe(F.col("first_id")), "left").select("id", "text", "first")
+    return (docs.join(first.hint("merge"), row.eqNullSafe(F.col("of")), "left").select("id", "text", "first")
             .mapInArrow(lambda it: _cut(it, length, known),
                         f"id {id_type}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
             .withColumnRenamed("id", id_col))

@@ -74,6 +74,14 @@ def test_text_that_repeats_itself(spark, texts):
     assert sorted(cut_texts(found), key=repr) == sorted(removed_by_force(rows, 100), key=repr)
 
 
+def test_repeated_text_in_rows_that_share_an_id(spark, rng):
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=k)) for k in (300, 150, 400))
+    rows = [(None, a + b), (None, b), (None, b), (None, None), (1, c + a), (1, c[:200]), (1, a[100:] + c), (2, b + c), (3, "é" + c[50:]),
+            (3, "e" * 150), (4, "e" * 130)]
+    found = remove_repeated_text(spark.createDataFrame(rows, ROW).coalesce(1))
+    assert sorted(cut_texts(found), key=repr) == sorted(removed_by_force(rows, 100), key=repr)
+
+
 def components_by_force(rows, words, percent):
     sets = {}
     for i, text in rows:
