@@ -16,6 +16,8 @@ from paperlake.session import fresh_table, read_table
 # Words are runs of ASCII letters and digits and of signs beyond ASCII; this parts them.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# The terms of a probe that were met are bits of one number; more terms wouldn't change what is found.
+MOST_PROBES = 62
 
 
 def words_of(text: Column) -> Column:
@@ -38,7 +40,7 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def phrase_probes(items: DataFrame, index: DataFrame, window: int, probes: int) -> DataFrame:
-    """The rarest terms of every window of ``items (item, words)``, as ``(item, probe, term, place, needed)``.
+    """The rarest terms of every window of ``items (item, words)``, as ``(item, probe, nth, term, place, needed)``.
 
     Neighbouring windows often share their rarest terms; each set of places is
     one probe. ``place`` counts from the start of the item.
@@ -50,19 +52,23 @@ def phrase_probes(items: DataFrame, index: DataFrame, window: int, probes: int)
              .select("item", "start", (F.col("start") + F.col("i")).alias("place"), "term")
              .join(held, "term", "left"))
     rarest = Window.partitionBy("item", "start").orderBy(F.coalesce("held", F.lit(0)), "place")
-    chosen = (terms.withColumn("rank", F.row_number().over(rarest)).filter(F.col("rank") <= probes)
+    chosen = (terms.withColumn("rank", F.row_number().over(rarest)).filter(F.col("rank") <= min(probes, MOST_PROBES))
               .groupBy("item", "start").agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("probe")))
     return (chosen.select("item", "probe").distinct()
             .select("item", F.col("probe.place").alias("probe"), F.size("probe").alias("needed"),
-                    F.explode("probe").alias("one"))
-            .select("item", "probe", "needed", "one.term", "one.place"))
+                    F.posexplode("probe").alias("nth", "one"))
+            .select("item", "probe", "needed", "nth", "one.term", "one.place"))
 
 
 def possible_starts(index: DataFrame, probes: DataFrame) -> DataFrame:
-    """``(id, item, start)`` where all terms of a probe stand as in the item, whose first word would be at ``start``."""
+    """``(id, item, start)`` where all terms of a probe stand as in the item, whose first word would be at ``start``.
+
+    A term that several rows of one id hold at the same place is met once.
+    """
+    met = F.bit_or(F.expr("shiftleft(1L, nth)"))
     return (index.join(probes, "term")
             .groupBy("id", "item", "probe", "needed", (F.col("at") - F.col("place")).alias("start"))
-            .agg(F.count("*").alias("met")).filter("met = needed").select("id", "item", "start").distinct())
+            .agg(met.alias("met")).filter("met = shiftleft(1L, needed) - 1").select("id", "item", "start").distinct())
 
 
 def near_matches(index: DataFrame, probes: DataFrame, reach: int = 8) -> DataFrame:
@@ -93,14 +99,14 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 13, probes: in
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     item_words = F.transform(words_of(F.col(item_text_col)), folded)
-    items = fresh_table(items.select(F.col(item_col).alias("item"), item_words.alias("words"))
-                        .filter(F.size("words") > 0).distinct())
+    # Items may share an id, so each is looked up under a number of its own.
+    items = fresh_table(items.select(F.col(item_col).alias("item_id"), item_words.alias("words"))
+                        .filter(F.size("words") > 0).distinct().withColumn("item", F.monotonically_increasing_id()))
     index = fresh_table(positional_index(docs, items.select(F.explode("words").alias("term")).distinct()))
     found = possible_starts(index, fresh_table(phrase_probes(items, index, window, probes)))
-    known = items.select(F.col("item").alias("of"), F.col("words").alias("item_words"))
-    starts = fresh_table(found.join(known, F.col("item").eqNullSafe(F.col("of")))
-                         .groupBy(F.col("id").alias("in")).agg(
-                             F.collect_list(F.struct("item", "start", "item_words")).alias("starts")))
+    known = items.select("item", "item_id", F.col("words").alias("item_words"))
+    starts = fresh_table(found.join(known, "item").groupBy(F.col("id").alias("in")).agg(
+        F.collect_list(F.struct(F.col("item_id").alias("item"), "start", "item_words")).alias("starts")))
 
     def windows_at(words: Column, found: Column) -> Column:
         size = F.least(F.size(found.item_words), F.lit(window))

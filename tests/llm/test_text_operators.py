@@ -47,6 +47,15 @@ def test_benchmark_phrases(spark, rng, same_rows):
         "doc_id", "n_words", "n_hit", F.array_sort("items"), "contaminated"), expected)
 
 
+def test_benchmark_phrases_in_rows_and_items_that_share_an_id(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(20)) for c in "pq")
+    items = spark.createDataFrame([(1, first), (1, second), (None, "u v w"), (None, "v u w")], "item_id long, text string")
+    texts = [(7, first), (7, first), (None, second), (None, second), (None, "p0 q1 " + first), (None, "p1 " * 30), (8, "v u w")]
+    found = contamination(spark.createDataFrame(texts, ROW), items).select("doc_id", "n_words", "n_hit")
+    expected = [(7, 20, 20)] * 2 + [(None, 20, 20)] * 2 + [(None, 22, 20), (None, 30, 0), (8, 3, 3)]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_near_matches_allow_moved_words(spark):
     docs = spark.createDataFrame([(1, "red x x fox y runs"), (2, "red " + "x " * 60 + "fox runs")], "id long, text string")
     items = spark.createDataFrame([(7, ["red", "fox", "runs"])], "item long, words array<string>")
