@@ -15,46 +15,67 @@ from paperlake.llm.phrase_index import contamination
 from paperlake.llm.shingle_join import near_duplicate_components
 from paperlake.llm.source_mix import mix_sources
 from paperlake.llm.toxicity import is_held_out, score_toxicity
-from paperlake.session import read_table, run_folder
+from paperlake.session import fresh_table, read_table, run_folder
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of ``docs`` with a unique ``row``: ids may be null or repeat, so decisions go by row."""
+    path = run_folder(docs.sparkSession, "corpus_pipeline_rows")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``rejected (doc_id)``.
+    """The documents whose row isn't in ``rejected (row)``.
 
-    Rejected ids grow with the documents, so they aren't broadcast however few they look.
+    Rejected rows grow with the documents, so they aren't broadcast however few they look.
     """
-    gone = rejected.select(F.col("doc_id").alias("rejected_id")).hint("merge")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["rejected_id"]), "left_anti")
+    return docs.join(rejected.select("row").hint("merge"), "row", "left_anti").drop("row")
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The document of the smallest id in each group of ``groups (row, group)``; a null id stays only where no other is."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    members = fresh_table(groups.join(docs.select("row", "doc_id").hint("merge"), "row").select("group", order.alias("place")))
+    first = members.groupBy("group").agg(F.min("place").alias("first"))
+    return _without(docs, members.join(first.hint("merge"), "group").filter("place.row != first.row").select("place.row"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below one half."""
     labels = read_table(spark, sf_dir, "labels").filter(~is_held_out(F.col("doc_id"))).select(
         "doc_id", F.col("toxic").alias("label"))
-    return _without(docs, score_toxicity(docs, labels).filter("score >= 0.5"))
+    docs = _numbered(docs)
+    return _without(docs, score_toxicity(docs, labels, row_col="row").filter("score >= 0.5"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_copies(docs).filter("not kept"))
+    docs = _numbered(docs)
+    copies = exact_copies(docs, id_col="row").filter("group_size > 1")
+    return _one_of_each(docs, copies.select("row", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by a five-word shingle overlap of 80% or more."""
-    groups = near_duplicate_components(docs, words=5, percent=80)
-    return _without(docs, groups.filter("doc_id != component_id"))
+    docs = _numbered(docs)
+    groups = near_duplicate_components(docs, id_col="row", words=5, percent=80)
+    return _one_of_each(docs, groups.select("row", F.col("component_id").alias("group")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark passages."""
-    return _without(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).filter("contaminated"))
+    docs = _numbered(docs)
+    found = contamination(docs, read_table(spark, sf_dir, "benchmark"), id_col="row")
+    return _without(docs, found.filter("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as often as its source's target asks, numbered by ``copy``."""
-    taken = mix_sources(docs).filter("repeats > 0").select(F.col("doc_id").alias("taken_id"), "repeats").hint("merge")
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy")))
+    docs = _numbered(docs)
+    taken = mix_sources(docs, row_col="row").filter("repeats > 0").select("row", "repeats").hint("merge")
+    return (docs.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
+            .drop("row", "repeats"))
 
 
 STAGES = [

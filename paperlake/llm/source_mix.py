@@ -47,7 +47,8 @@ def capped_targets(sources: DataFrame, most_epochs: float = 3.0) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most_epochs: float = 3.0, seed: int = 17,
-                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                row_col: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     ``weights (source, weight)`` has positive weights; without it, sources in
@@ -59,10 +60,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most_epochs:
 
     A null source is a source like others. Null texts have size 0. Repeated
     rows are drawn one by one. The result depends on the rows and the seed
-    alone.
+    alone. ``row_col`` names a column that tells rows of one id apart; it is
+    returned as well.
     """
+    row = [F.col(row_col).alias("row")] if row_col else []
     docs = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                       word_count(F.col(text_col)).alias("size"))
+                       word_count(F.col(text_col)).alias("size"), *row)
     draw = F.xxhash64(F.lit(seed), F.col("id").cast("string"))
     docs = fresh_table(docs.withColumn("draw", draw).withColumn("slice", F.pmod("draw", F.lit(SLICES))))
     slices = docs.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -82,11 +85,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most_epochs:
     slices = (slices.withColumn("earlier", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))
               .select(F.col("source").alias("s"), F.col("slice").alias("part"), "earlier"))
     per_slice = slices.join(sources, F.col("s").eqNullSafe(F.col("source"))).drop("source")
-    within = Window.partitionBy("source", "slice").orderBy("draw", "id", "size").rowsBetween(
+    within = Window.partitionBy("source", "slice").orderBy("draw", "id", "size", *(["row"] if row_col else [])).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     drawn = docs.withColumn("middle", F.sum("size").over(within) - F.col("size") / 2)
     return (drawn.join(per_slice, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("part")))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
+            .select(F.col("id").alias(id_col), *([F.col("row").alias(row_col)] if row_col else []), "size", "source_size", "target",
                     (F.col("whole") + (F.col("earlier") + F.col("middle") < F.col("rest")).cast("long"))
                     .alias("repeats")))
 

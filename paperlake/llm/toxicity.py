@@ -102,25 +102,28 @@ def _features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[
                       per_text(strong) / words, per_text(hit, weights=weight[hit]) / words, per_text(close) / words,
                       count(_CAPITAL[data]) / size, count(_MARK[data]) / size, count(_DIGIT[data]) / size,
                       count(inner) / words)
-            yield pa.record_batch({"id": batch.column("id").slice(row, rows)}
+            yield pa.record_batch({k: batch.column(k).slice(row, rows) for k in ("id", "row")}
                                   | {k: pa.array(v, pa.float64()) for k, v in zip(FEATURES, values)})
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sample: int = 20_000, lexicon_size: int = 1_000) -> DataFrame:
+                   sample: int = 20_000, lexicon_size: int = 1_000, row_col: str | None = None) -> DataFrame:
     """``id_col`` and ``score`` of every document: the probability of label 1.
 
     ``labels (id_col, label)`` are the rows to learn from. At most ``sample``
     of them are used, drawn by a seeded hash of the id: two fifths for the
     lexicon, two fifths for the trees and one fifth for calibration. Only the
-    text makes a score.
+    text makes a score. ``row_col`` names a long column that tells rows of one
+    id apart; it is returned as well.
 
     Null texts count as empty and get a score like all others. Null labels
     and ids are not learned from. If the sample has no text of one class,
     every score is the share of label 1 (0 without labels).
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    row = F.col(row_col) if row_col else F.lit(0)
+    docs = docs.select(F.col(id_col).alias("id"), row.cast("long").alias("row"), F.col(text_col).alias("text"))
+    returned = [F.col("id").alias(id_col), *([F.col("row").alias(row_col)] if row_col else [])]
     id_type = docs.schema["id"].dataType.simpleString()
     draw = F.xxhash64(F.lit("toxicity"), F.col("of").cast("string"))
     drawn = fresh_table(
@@ -139,14 +142,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         by_length[length] = (names[order], odds[order])
     shared = spark.sparkContext.broadcast((by_length, hashed(list(SECOND_PERSON))))
     columns = "".join(f", {k} double" for k in FEATURES)
-    features = fresh_table(docs.mapInArrow(lambda it: _features(it, shared), f"id {id_type}{columns}"))
+    features = fresh_table(docs.mapInArrow(lambda it: _features(it, shared), f"id {id_type}, row long{columns}"))
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
 
     learned = fresh_table(features.join(F.broadcast(drawn.filter("part >= 2")), F.col("id") == F.col("of"))
                           .select("features", F.col("label").cast("double"), "part"))
     classes = {(r.last, r.label) for r in learned.select((F.col("part") == 4).alias("last"), "label").distinct().collect()}
     if len(classes) < 4:
-        return features.select(F.col("id").alias(id_col), F.lit(float(share)).alias("score"))
+        return features.select(*returned, F.lit(float(share)).alias("score"))
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, subsamplingRate=0.8, seed=7).fit(
         learned.filter("part < 4").coalesce(4))
 
@@ -155,8 +158,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(
         margin(learned.filter("part = 4")).select("margin", "label"))
-    return curve.transform(margin(features).select("id", "margin")).select(
-        F.col("id").alias(id_col), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
+    return curve.transform(margin(features).select("id", "row", "margin")).select(
+        *returned, F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
 def is_held_out(id_col: Column) -> Column:
