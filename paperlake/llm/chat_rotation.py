@@ -22,7 +22,27 @@ def _header(role: Column, speaker: Column, narrators: list[str]) -> Column:
             .otherwise(F.concat(F.lit("<|user|>"), role, F.lit("\n"))))
 
 
-def rotate_speakers(turns: DataFrame, most_turns: int = 256, narrators: tuple[str, ...] = ("system",),
+def _repeated_turns(placed: DataFrame, most_turns: int, context_turns: int, narrators: list[str]) -> DataFrame:
+    """The turns that parts of a long conversation repeat from earlier ones.
+
+    Each part repeats the last ``most_turns`` narrator turns before it and
+    those of others among the last ``context_turns`` turns.
+    """
+    long = placed.filter("last > 0")
+    told = numbered(long.filter(F.col("role").isin(narrators)).withColumnRenamed("number", "at"), F.col("at"))
+    # A narrator's turn is repeated until most_turns later ones have come.
+    later = told.select((F.col("number") - most_turns).alias("number"), F.col("conversation").alias("of"),
+                        F.col("part").alias("until"))
+    same = (told["number"] == later["number"]) & told["conversation"].eqNullSafe(later["of"])
+    told = (told.join(later, same, "left").withColumn("until", F.coalesce("until", "last")).filter("until > part")
+            .select("conversation", F.explode(F.sequence(F.col("part") + 1, F.col("until"))).alias("part"),
+                    F.col("at").alias("number"), "role", "text"))
+    recent = long.filter(~F.col("role").isin(narrators) & (F.col("part") < F.col("last"))
+                         & (F.col("nth") >= most_turns - context_turns))
+    return told.unionByName(recent.select("conversation", (F.col("part") + 1).alias("part"), "number", "role", "text"))
+
+
+def rotate_speakers(turns: DataFrame, most_turns: int = 256, context_turns: int = 32, narrators: tuple[str, ...] = ("system",),
                     conversation_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                     text_col: str = "text") -> DataFrame:
     """One row for each conversation and speaker, with the spans to learn.
@@ -34,6 +54,9 @@ def rotate_speakers(turns: DataFrame, most_turns: int = 256, narrators: tuple[st
 
     A conversation longer than ``most_turns`` goes on in further parts, so
     no row grows without bound; a part is rendered for those who speak in it.
+    Later parts begin with the narrators' turns so far (the last
+    ``most_turns`` of them) and what else was said in the ``context_turns``
+    turns before; these are not learned again and not part of ``n_turns``.
     Turns of equal number are ordered by role and text. A null role speaks as
     "unknown", a null text is empty, and null conversation ids form one
     conversation. Repeated rows are turns of their own. Other columns are
@@ -43,16 +66,22 @@ def rotate_speakers(turns: DataFrame, most_turns: int = 256, narrators: tuple[st
                          F.coalesce(F.col(role_col), F.lit("unknown")).alias("role"),
                          F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordered = numbered(turns, F.col("conversation"), F.col("turn"), F.col("role"), F.col("text"))
-    begins = ordered.groupBy(F.col("conversation").alias("of")).agg(F.min("number").alias("begin"))
+    begins = ordered.groupBy(F.col("conversation").alias("of")).agg(
+        F.min("number").alias("begin"), F.max("number").alias("end"))
     place = F.col("number") - F.col("begin")
-    parts = (ordered.join(begins, F.col("conversation").eqNullSafe(F.col("of")))
-             .groupBy("conversation", F.floor(place / most_turns).alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text"))).alias("turns")))
+    placed = (ordered.join(begins, F.col("conversation").eqNullSafe(F.col("of")))
+              .select("conversation", F.floor(place / most_turns).alias("part"), (place % most_turns).alias("nth"),
+                      F.floor((F.col("end") - F.col("begin")) / most_turns).alias("last"), "number", "role", "text"))
     keep = list(narrators)
-    speakers = F.array_except(F.array_distinct("turns.role"), F.array(*[F.lit(n) for n in keep]).cast("array<string>"))
+    repeated = _repeated_turns(placed, most_turns, min(context_turns, most_turns), keep)
+    parts = (placed.select("conversation", "part", "number", "role", "text", F.lit(True).alias("new"))
+             .unionByName(repeated.withColumn("new", F.lit(False))).groupBy("conversation", "part")
+             .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text", "new"))).alias("turns")))
+    new = F.filter("turns", lambda t: t.new)
+    speakers = F.array_except(F.array_distinct(new.role), F.array(*[F.lit(n) for n in keep]).cast("array<string>"))
     views = parts.withColumn("speaker", F.explode(speakers)).withColumn("said", F.transform("turns", lambda t: F.struct(
         _header(t.role, F.col("speaker"), keep).alias("header"), F.concat(t.text, F.lit(END)).alias("body"),
-        (t.role == F.col("speaker")).alias("own"))))
+        (t.new & (t.role == F.col("speaker"))).alias("own"))))
     spans = F.aggregate(
         "said", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("spans")),
         lambda acc, s: F.struct(
@@ -63,7 +92,7 @@ def rotate_speakers(turns: DataFrame, most_turns: int = 256, narrators: tuple[st
     return views.select(
         F.col("conversation").alias(conversation_col), "part", "speaker",
         F.array_join(F.transform("said", lambda s: F.concat(s.header, s.body)), "").alias("rendered"),
-        spans.spans.alias("learned"), F.size("turns").alias("n_turns"))
+        spans.spans.alias("learned"), F.size(new).alias("n_turns"))
 
 
 def speaker_views(spark, folder: str) -> DataFrame:

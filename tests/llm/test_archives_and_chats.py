@@ -45,3 +45,17 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert len(said) == 11
     text = views.filter("conv_id = 1 and speaker = 'bob'").first().rendered
     assert text == ("<|system|>\nbe<|end|>\n<|user|>ann\nhi<|end|>\n<|assistant|>\nyo<|end|>\n<|user|>ann\nok<|end|>\n")
+
+
+def test_later_parts_know_what_was_said(spark):
+    turns = [(i, "system" if i in (0, 5) else "ann" if i % 2 else "bob", f"t{i}") for i in range(12)]
+    rows = [(c, *t) for c in (1, None) for t in turns]
+    views = rotate_speakers(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"),
+                            most_turns=4, context_turns=2).collect()
+    heard = {0: [0, 1, 2, 3], 1: [0, 2, 3, 4, 5, 6, 7], 2: [0, 5, 6, 7, 8, 9, 10, 11]}
+    assert len(views) == 12
+    for v in views:
+        said = [line.removesuffix("<|end|>") for line in v.rendered.split("\n") if line.startswith("t")]
+        assert said == [f"t{i}" for i in heard[v.part]] and v.n_turns == 4
+        learned = [v.rendered[s.begin:s.end] for s in v.learned]
+        assert learned == [f"{t}<|end|>\n" for i, role, t in turns if role == v.speaker and i // 4 == v.part]
