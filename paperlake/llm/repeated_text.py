@@ -1,12 +1,10 @@
 """Removal of long byte strings that occur earlier in the corpus.
 
-The method is prefix doubling with names: two positions get the same name
-when the strings that start there are equal, the name of a string of length
-2h being the pair of names at its start and h bytes on. Names of half the
-threshold come first; a position whose half-length name is unique can't
-start a repeated string and leaves. What is left is named at full length,
-and the name of a string is its earliest position, so a string "also starts
-earlier" exactly when a position isn't its own name.
+The method is window fingerprints: every string of half the threshold is
+named by its hash. A position whose half-length name is unique can't start a
+repeated string and leaves. What is left is compared at full length, and each
+string keeps its earliest position, so a string "also starts earlier" exactly
+when it stands at another one.
 
 A string of full length is represented by the smallest half-length name
 inside it, at its leftmost place. Neighbouring positions mostly share that
