@@ -14,7 +14,9 @@ words, both agree from there on, and the result is that of the whole text.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,9 +24,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from paperlake.llm import bytescan
 from paperlake.llm.filters import NameFilter, repeated_names
@@ -40,36 +44,59 @@ MOST_COMMON = 2000
 PART_BYTES = 1 << 20
 REPAIR_BYTES = 32
 
+# How byte-level tokenizers split a text into words, and the letters of which all Unicode versions say the same: Latin,
+# Greek, Cyrillic, punctuation, Japanese, Chinese and Korean. A text with others is split by the tokenizer itself.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+OTHER_LETTERS = re.compile("[^\0-\u0557\u2000-\u2063\u20a0-\u20bf\u3041-\u3096\u30a0-\u30ff\u4e00-\u9fef\uac00-\ud7a3]")
+# Words whose tokens a worker keeps, and the longest of them.
+MOST_WORDS, LONGEST_WORD = 200_000, 40
+
 # In tokens kept for joining, the top bit marks those that begin a word.
 _BEGINS = np.uint32(1 << 31)
 _TOKEN = np.uint32((1 << 31) - 1)
 
 
-class Coder:
-    """A byte-level tokenizer and the bytes behind each of its tokens."""
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes behind each token of a byte-level vocabulary."""
+    # These vocabularies write visible Latin-1 signs as they are and the other bytes, in order, from U+0100 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    signs = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    vocabulary = Tokenizer.from_str(definition).get_vocab()
+    spelling = [b""] * (max(vocabulary.values(), default=-1) + 1)
+    for token, number in vocabulary.items():
+        known = all(sign in signs for sign in token)
+        spelling[number] = bytes(signs[sign] for sign in token) if known else token.encode()
+    return spelling
 
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
 
+class Coder(dict):
+    """A byte-level tokenizer that remembers the tokens of words and joins those of pieces."""
+
+    def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        # Byte-level vocabularies write visible Latin-1 signs as they are and the other bytes, in order, from U+0100 on.
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [byte for byte in range(256) if byte not in visible]
-        signs = {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
-        vocabulary = self.tokenizer.get_vocab()
-        self.spelling = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, number in vocabulary.items():
-            known = all(sign in signs for sign in token)
-            self.spelling[number] = bytes(signs[sign] for sign in token) if known else token.encode()
-        self.sizes = np.array([len(token) for token in self.spelling], np.int64)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.margin = 8 + 2 * max((len(token.content.encode()) for token in added), default=0)
-
-    def plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.sizes = np.array([len(token) for token in token_bytes(definition)], np.int64)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.margin = 8 + 2 * max((len(token.encode()) for token in added), default=0)
+        self.by_itself = re.compile("|".join([OTHER_LETTERS.pattern, *map(re.escape, added)]))
+        split = json.loads(definition)["pre_tokenizer"] or {}
+        self.usual_words = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+
+    def __missing__(self, word: str) -> bytes:
+        tokens = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+        tokens[0] |= _BEGINS
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = tokens.tobytes()
+        return tokens.tobytes()
 
     def marked(self, text: bytes) -> np.ndarray:
-        found = self.tokenizer.encode(text.decode(), add_special_tokens=False)
+        """Tokens of a text, those that begin a word marked."""
+        letters = text.decode()
+        if self.usual_words and not self.by_itself.search(letters):
+            return np.frombuffer(b"".join(map(self.__getitem__, WORDS.findall(letters))), np.uint32)
+        found = self.tokenizer.encode(letters, add_special_tokens=False)
         tokens, words = np.array(found.ids, np.uint32), np.array(found.word_ids, np.int64)
         tokens[np.diff(words, prepend=-1) != 0] |= _BEGINS
         return tokens
@@ -130,7 +157,6 @@ def _letter_start(text: bytes, place: int) -> int:
 
 @lru_cache(maxsize=2)
 def _coder(definition: str) -> Coder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     return Coder(definition)
 
 
@@ -211,12 +237,11 @@ def _encode_at_hand(batches: Iterator[pa.RecordBatch], definition: Broadcast, kn
     coder = _coder(definition.value)
     for batch in batches:
         for first, texts, parts in _texts_with_shared_parts(batch, known.value):
-            alone = [row for row, text in enumerate(texts) if row not in parts and len(text) <= PART_BYTES]
-            tokens = dict(zip(alone, map(np.ndarray.tobytes, coder.plain([texts[row].decode() for row in alone]))))
-            for row in set(range(len(texts))) - set(alone):
+            tokens = {}
+            for row, text in enumerate(texts):
                 own = parts.get(row, {})
                 if common.value.keys() >= set(own.values()):
-                    tokens[row] = _encode_text(coder, texts[row], {at: common.value[key] for at, key in own.items()})
+                    tokens[row] = _encode_text(coder, text, {at: common.value[key] for at, key in own.items()})
             rows = pa.array([first + row for row in tokens], pa.int64())
             yield pa.record_batch({"id": batch.column("id").take(rows), "tokens": pa.array(tokens.values(), pa.binary())})
 
@@ -279,8 +304,8 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
         late.mapInArrow(lambda it: _encode_late(it, coder, common), result)).withColumnRenamed("id", id_col)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    spelling = _coder(definition.value).spelling
+def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    spelling = shared.value
     for batch in batches:
         texts = [b"".join(map(spelling.__getitem__, np.frombuffer(tokens.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
                  for tokens in batch.column("tokens")]
@@ -293,7 +318,7 @@ def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
     Bytes that form no letter become U+FFFD. No tokens, or null, give an empty
     text. A column ``text`` that is already there is replaced.
     """
-    shared, encoded = encoded.sparkSession.sparkContext.broadcast(definition), encoded.drop("text")
+    shared, encoded = encoded.sparkSession.sparkContext.broadcast(token_bytes(definition)), encoded.drop("text")
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema)
     return encoded.mapInArrow(lambda it: _decode(it, shared), f"{fields}, text string")
 

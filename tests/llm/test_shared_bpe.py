@@ -31,6 +31,16 @@ def test_pieces_cut_anywhere_join_to_the_tokens_of_the_text(definition, rng):
         assert coder.join(text.encode(), pieces).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_words_split_like_the_tokenizer_for_every_known_letter(definition):
+    split = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
+    letters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    letters = [letter for letter in letters if not shared_bpe.OTHER_LETTERS.match(letter)]
+    assert len(letters) > 30_000
+    for before in "a1- ":
+        text = "".join(f"{before}{letter}\n" for letter in letters)
+        assert shared_bpe.WORDS.findall(text) == [text[i:j] for _, (i, j) in split(text)]
+
+
 def test_tokens_and_texts_of_documents(spark, rng, definition, monkeypatch):
     monkeypatch.setattr(shared_bpe, "MOST_COMMON", 3)
     passages = ["".join(rng.choices(PARTS, k=400)) for _ in range(12)]
