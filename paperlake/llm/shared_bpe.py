@@ -1,9 +1,10 @@
 """Byte-level BPE encoding that encodes text shared by documents once.
 
 A rolling hash cuts texts where their content says so, so that copied passages
-fall into the same chunks wherever they stand. Chunks seen more than once are
-encoded once, as a table. Documents then take their tokens from there and
-encode only the rest.
+fall into the same chunks wherever they stand. The chunks that stand in most
+places are encoded once and handed to all tasks. Documents take their tokens
+from there and encode the rest where it stands, which costs less than moving
+texts to the tokens of rarer chunks.
 
 Tokens near a cut may differ from those of the whole text. Each join is
 therefore repaired: the text around it is encoded anew, from a place known to
@@ -17,10 +18,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +31,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paperlake.llm import bytescan
-from paperlake.llm.filters import NameFilter, repeated_names
-from paperlake.session import fresh_table, read_table
+from paperlake.session import read_table
 
-# A cut follows each 32 bytes whose hash begins with nine zero bits: about one in 512 places.
-WINDOW, ZERO_BITS = 32, 9
+# A cut follows each 32 bytes whose hash begins with ten zero bits: about one in 1,024 places.
+WINDOW, ZERO_BITS = 32, 10
 # Chunks of other sizes are encoded where they stand.
-LEAST_CHUNK, MOST_CHUNK = 64, 4096
-# The chunks that stand in most places go to all tasks, 32 MB at most. No other one has more than a 2,000th of all places.
-MOST_COMMON = 2000
+LEAST_CHUNK, MOST_CHUNK = 128, 4096
+# So many chunks are encoded once. Their tokens take 8 MB as a rule and 128 MB at most.
+MOST_COMMON = 8192
 # Texts are encoded so many bytes at a time; longer ones in parts that are joined like chunks.
 PART_BYTES = 1 << 20
 REPAIR_BYTES = 32
@@ -108,47 +107,41 @@ class Coder(dict):
 
     def join(self, text: bytes, pieces: list[np.ndarray]) -> np.ndarray:
         """Tokens of ``text`` from the marked tokens of the pieces that it was cut into."""
+        if len(pieces) == 1:
+            return pieces[0] & _TOKEN
         tokens = np.concatenate(pieces)
         places = self.places(tokens)
-        words = np.flatnonzero(tokens >= _BEGINS)
-        begins = places[words]
-        ends = np.cumsum([self.sizes[piece & _TOKEN].sum() for piece in pieces])
-        result, at = [], 0
-        while True:
-            # From token `at` on, the piece agrees with the whole text, except close to its end.
-            end = int(ends[np.searchsorted(ends, places[at], "right")])
+        words = np.flatnonzero(tokens >= _BEGINS).tolist()
+        begins = places[words].tolist()
+        order = {place: i for i, place in enumerate(begins)}
+        result, word = [], 0
+        for end in np.append(places, len(text))[np.cumsum([len(piece) for piece in pieces])].tolist():
+            if begins[word] >= end:
+                continue  # a repair has run past this piece
             if end == len(text):
-                result.append(tokens[at:])
+                result.append(tokens[words[word]:])
                 break
-            own = slice(*np.searchsorted(begins, [places[at], end]))
-            sure = _sure(begins[own], end - self.margin)
-            stop = words[own][len(sure) - 1] if len(sure) else at
-            result.append(tokens[at:stop])
-            done, reach = int(places[stop]), REPAIR_BYTES
-            while True:
+            # From `word` on, the piece agrees with the whole text, except for the words that its end may have changed.
+            stop = max(word, bisect_right(begins, end - self.margin) - 2)
+            result.append(tokens[words[word]:words[stop]])
+            done, reach, word = begins[stop], REPAIR_BYTES, None
+            while word is None:
                 last = _letter_start(text, end + reach)
                 repair = self.marked(text[done:last])
                 starts = done + self.places(repair)
-                known = starts[repair >= _BEGINS]
+                sure = starts[repair >= _BEGINS].tolist()
                 if last < len(text):
-                    known = _sure(known, last - self.margin)
-                shared = known[(known >= end) & np.isin(known, begins)]
-                if len(shared):
-                    result.append(repair[starts < shared[0]])
-                    at = words[np.searchsorted(begins, shared[0])]
-                    break
-                if last == len(text):
-                    result.append(repair)
-                    return np.concatenate(result) & _TOKEN
+                    sure = sure[:max(0, bisect_right(sure, last - self.margin) - 1)]
+                shared = next((place for place in sure if place >= end and place in order), None)
+                if shared is not None:
+                    result.append(repair[:bisect_left(starts.tolist(), shared)])
+                    word = order[shared]
+                elif last == len(text):
+                    return np.concatenate([*result, repair]) & _TOKEN
                 reach *= 2
         return np.concatenate(result) & _TOKEN
 
 
-def _sure(begins: np.ndarray, limit: int) -> np.ndarray:
-    """Word starts that text beyond the end of a piece can't move: the word after them ends before ``limit``."""
-    return begins[:-1][begins[1:] <= limit]
-
-
 def _letter_start(text: bytes, place: int) -> int:
     while place < len(text) and text[place] & 0xC0 == 0x80:
         place += 1
@@ -182,90 +175,56 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"name": names.view(np.int64), "n": n.astype(np.int64)})
 
 
-def _key(chunk: bytes) -> bytes:
-    return blake2b(chunk, digest_size=16).digest()
-
-
-def _shared_texts(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
+def _chunks_named(batches: Iterator[pa.RecordBatch], names: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The text of each chunk with one of the ``names``, once for each block of texts."""
     for batch in batches:
         for _, data, offsets in bytescan.text_blocks(batch.column("text")):
-            begins, ends, names = _chunks(data, offsets)
-            may = known.value.may_hold(names)
-            chunks = Counter(data[i:j].tobytes() for i, j in zip(begins[may].tolist(), ends[may].tolist()))
-            yield pa.record_batch({"key": pa.array(map(_key, chunks), pa.binary()), "chunk": pa.array(chunks, pa.binary()),
-                                   "n": pa.array(chunks.values(), pa.int64())})
+            begins, ends, own = _chunks(data, offsets)
+            own, one = np.unique(own, return_index=True)
+            one, own = one[np.isin(own, names)], own[np.isin(own, names)]
+            chunks = [data[i:j].tobytes() for i, j in zip(begins[one].tolist(), ends[one].tolist())]
+            yield pa.record_batch({"name": own.view(np.int64), "chunk": pa.array(chunks, pa.binary())})
 
 
 def _encode_chunks(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
     coder = _coder(definition.value)
     for batch in batches:
         tokens = [coder.marked(chunk.as_py()).tobytes() for chunk in batch.column("chunk")]
-        yield pa.record_batch({"key": batch.column("key"), "n": batch.column("n"), "tokens": pa.array(tokens, pa.binary())})
-
-
-def _texts_with_shared_parts(batch: pa.RecordBatch, known: NameFilter) -> Iterator[tuple[int, list[bytes], dict]]:
-    """Blocks of texts, each with its first row and, by row, the places and keys of chunks that may be shared."""
-    for first, data, offsets in bytescan.text_blocks(batch.column("text")):
-        begins, ends, names = _chunks(data, offsets)
-        may = known.may_hold(names)
-        begins, ends = begins[may], ends[may]
-        rows = np.searchsorted(offsets, begins, "right") - 1
-        texts = [data[i:j].tobytes() for i, j in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-        parts: dict[int, dict[tuple[int, int], bytes]] = {}
-        for row, i, j in zip(rows.tolist(), (begins - offsets[rows]).tolist(), (ends - offsets[rows]).tolist()):
-            parts.setdefault(row, {})[i, j] = _key(texts[row][i:j])
-        yield first, texts, parts
+        yield pa.record_batch({"chunk": batch.column("chunk"), "tokens": pa.array(tokens, pa.binary())})
 
 
-def _encode_text(coder: Coder, text: bytes, shared: dict[tuple[int, int], bytes]) -> bytes:
-    """Tokens of a text, given the marked tokens of some of its parts."""
+def _encode_text(coder: Coder, text: bytes, places: list[tuple[int, int]], common: dict[bytes, np.ndarray]) -> bytes:
+    """Tokens of a text; ``places`` says where common chunks may stand."""
     pieces, done = [], 0
-    for (begin, end), tokens in [*sorted(shared.items()), ((len(text), len(text)), b"")]:
+    for begin, end in [*places, (len(text), len(text))]:
+        tokens = common.get(text[begin:end])
+        if tokens is None and begin < len(text):
+            continue
         while done < begin:
             stop = min(begin, _letter_start(text, done + PART_BYTES))
             pieces.append(coder.marked(text[done:stop]))
             done = stop
-        if tokens:
-            pieces.append(np.frombuffer(tokens, np.uint32))
+        if tokens is not None:
+            pieces.append(tokens)
         done = end
     return coder.join(text, pieces).tobytes() if text else b""
 
 
-def _encode_at_hand(batches: Iterator[pa.RecordBatch], definition: Broadcast, known: Broadcast,
-                    common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Tokens of the texts whose shared chunks are all common ones."""
-    coder = _coder(definition.value)
-    for batch in batches:
-        for first, texts, parts in _texts_with_shared_parts(batch, known.value):
-            tokens = {}
-            for row, text in enumerate(texts):
-                own = parts.get(row, {})
-                if common.value.keys() >= set(own.values()):
-                    tokens[row] = _encode_text(coder, text, {at: common.value[key] for at, key in own.items()})
-            rows = pa.array([first + row for row in tokens], pa.int64())
-            yield pa.record_batch({"id": batch.column("id").take(rows), "tokens": pa.array(tokens.values(), pa.binary())})
-
-
-def _put_off(batches: Iterator[pa.RecordBatch], known: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The other texts, with all chunks that they may share."""
-    kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64()), ("key", pa.binary())]))
-    for batch in batches:
-        for first, texts, parts in _texts_with_shared_parts(batch, known.value):
-            late = {row: own for row, own in parts.items() if not common.value.keys() >= set(own.values())}
-            lists = [[{"begin": i, "end": j, "key": key} for (i, j), key in own.items()] for own in late.values()]
-            yield pa.record_batch({"id": batch.column("id").take(pa.array([first + row for row in late], pa.int64())),
-                                   "text": pa.array([texts[row] for row in late], pa.binary()), "parts": pa.array(lists, kind)})
-
-
-def _encode_late(batches: Iterator[pa.RecordBatch], definition: Broadcast, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    coder = _coder(definition.value)
+def _encode_documents(batches: Iterator[pa.RecordBatch], definition: Broadcast, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    coder, (names, chunks) = _coder(definition.value), shared.value
+    common = {chunk: np.frombuffer(tokens, np.uint32) for chunk, tokens in chunks.items()}
     for batch in batches:
-        tokens = []
-        for text, parts, found in zip(*(batch.column(name) for name in ("text", "parts", "found"))):
-            shared = {(p["begin"], p["end"]): common.value[p["key"]] for p in parts.as_py() if p["key"] in common.value}
-            shared |= {(p["begin"], p["end"]): p["tokens"] for p in found.as_py() or []}
-            tokens.append(_encode_text(coder, text.as_py(), shared))
-        yield pa.record_batch({"id": batch.column("id"), "tokens": pa.array(tokens, pa.binary())})
+        for first, data, offsets in bytescan.text_blocks(batch.column("text")):
+            begins, ends, own = _chunks(data, offsets)
+            found = np.isin(own, names)
+            begins, ends = begins[found], ends[found]
+            cuts = np.searchsorted(begins, offsets).tolist()
+            tokens = []
+            for row, (start, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+                here = slice(cuts[row], cuts[row + 1])
+                places = list(zip((begins[here] - start).tolist(), (ends[here] - start).tolist()))
+                tokens.append(_encode_text(coder, data[start:stop].tobytes(), places, common))
+            yield pa.record_batch({"id": batch.column("id").slice(first, len(tokens)), "tokens": pa.array(tokens, pa.binary())})
 
 
 def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -282,34 +241,25 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     """
     context = docs.sparkSession.sparkContext
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    result = f"id {docs.schema['id'].dataType.simpleString()}, tokens binary"
     coder = context.broadcast(definition)
-    known = context.broadcast(repeated_names(docs.mapInArrow(_names, "name long, n long")))
-    chunks = (docs.mapInArrow(lambda it: _shared_texts(it, known), "key binary, chunk binary, n long")
-              .groupBy("key").agg(F.first("chunk").alias("chunk"), F.sum("n").alias("n")).filter("n > 1"))
-    chunks = fresh_table(chunks.mapInArrow(lambda it: _encode_chunks(it, coder), "key binary, n long, tokens binary"))
-    most = chunks.orderBy(F.desc("n"), "key").limit(MOST_COMMON).collect()
-    common = context.broadcast({bytes(row.key): bytes(row.tokens) for row in most})
-
-    late = fresh_table(docs.mapInArrow(
-        lambda it: _put_off(it, known, common),
-        f"id {docs.schema['id'].dataType.simpleString()}, text binary, parts array<struct<begin: long, end: long, key: binary>>"
-    ).withColumn("row", F.monotonically_increasing_id()))
-    rare = chunks.join(F.broadcast(docs.sparkSession.createDataFrame([(row.key,) for row in most], "key binary")), "key", "left_anti")
-    places = late.select("row", F.explode("parts").alias("part")).select("row", "part.*")
-    found = places.join(rare.select("key", "tokens").hint("merge"), "key").groupBy("row").agg(
-        F.collect_list(F.struct("begin", "end", "tokens")).alias("found"))
-    late = late.join(found.hint("merge"), "row", "left").select("id", "text", "parts", "found")
-    return docs.mapInArrow(lambda it: _encode_at_hand(it, coder, known, common), result).unionByName(
-        late.mapInArrow(lambda it: _encode_late(it, coder, common), result)).withColumnRenamed("id", id_col)
+    counts = docs.mapInArrow(_names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).filter("n > 1")
+    most = counts.orderBy(F.desc("n"), "name").limit(MOST_COMMON).collect()
+    names = np.array([row.name for row in most], np.int64).view(np.uint64)
+    chunks = (docs.mapInArrow(lambda it: _chunks_named(it, names), "name long, chunk binary")
+              .groupBy("name").agg(F.min("chunk").alias("chunk"))
+              .mapInArrow(lambda it: _encode_chunks(it, coder), "chunk binary, tokens binary"))
+    shared = context.broadcast((names, {bytes(row.chunk): bytes(row.tokens) for row in chunks.toLocalIterator()}))
+    return docs.mapInArrow(lambda it: _encode_documents(it, coder, shared),
+                           f"id {docs.schema['id'].dataType.simpleString()}, tokens binary").withColumnRenamed("id", id_col)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     spelling = shared.value
     for batch in batches:
-        texts = [b"".join(map(spelling.__getitem__, np.frombuffer(tokens.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
-                 for tokens in batch.column("tokens")]
-        yield batch.append_column("text", pa.array(texts, pa.string()))
+        for part in (batch.slice(first, 256) for first in range(0, len(batch), 256)):
+            tokens = (np.frombuffer(own.as_py() or b"", "<u4").tolist() for own in part.column("tokens"))
+            texts = [b"".join(map(spelling.__getitem__, own)).decode("utf-8", "replace") for own in tokens]
+            yield part.append_column("text", pa.array(texts, pa.string()))
 
 
 def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
