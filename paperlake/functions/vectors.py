@@ -50,6 +50,17 @@ def _block_count(n: int, block: int) -> int:
     return max(1, math.ceil(n / block))
 
 
+def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` highest scores of each row, of equal ones the first; minus infinity never counts."""
+    k = min(k, scores.shape[1])
+    least = np.partition(scores, -k, axis=1)[:, -k]
+    rows, columns = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[place < k], columns[place < k]
+
+
 def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 probe_id: str = "probe_id", cand_id: str = "cand_id",
                 vec: str = "vec", exclude_self: bool = False, block: int = 2048) -> DataFrame:
@@ -83,9 +94,11 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
             return pd.DataFrame({"probe_id": left["probe_id"].iloc[:0],
                                  "cand_id": right["cand_id"].iloc[:0],
                                  "score": pd.Series([], dtype="float64")})
+        right = right.sort_values("cand_id", ignore_index=True)
         pm = np.vstack(left["vec"].to_numpy()).astype(np.float64)
         cm = np.vstack(right["vec"].to_numpy()).astype(np.float64)
-        scores = pm @ cm.T
+        # Equal vectors may differ in the last digits; rounded, they tie and the smaller id comes first.
+        scores = np.round(pm @ cm.T, 12)
         cids = right["cand_id"].to_numpy()
         pids = left["probe_id"].to_numpy()
         if exclude_self:
@@ -94,21 +107,8 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 j = pos.get(pid)
                 if j is not None:
                     scores[i, j] = -np.inf
-        kk = min(k, scores.shape[1])
-        out_p, out_c, out_s = [], [], []
-        for i in range(scores.shape[0]):
-            row = scores[i]
-            kth = np.partition(row, -kk)[-kk]
-            idx = np.nonzero(row >= kth)[0]
-            idx = [j for j in idx if row[j] > -np.inf]
-            best = sorted(idx, key=lambda j: (-row[j], cids[j]))[:kk]
-            for j in best:
-                out_p.append(pids[i])
-                out_c.append(cids[j])
-                out_s.append(float(row[j]))
-        return pd.DataFrame({"probe_id": pd.Series(out_p, dtype=pids.dtype),
-                             "cand_id": pd.Series(out_c, dtype=cids.dtype),
-                             "score": pd.Series(out_s, dtype="float64")})
+        rows, columns = best_columns(scores, k)
+        return pd.DataFrame({"probe_id": pids[rows], "cand_id": cids[columns], "score": scores[rows, columns]})
 
     partial = p.groupBy("_r", "_c").cogroup(c.groupBy("_r", "_c")).applyInPandas(
         cell, out_schema)
