@@ -180,34 +180,6 @@ def spanning_labels(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = found
 
 
-def links_within(points: DataFrame, distance: float, block: int = 2048) -> DataFrame:
-    """(src, dst) links that connect exactly the points that chains of close pairs connect.
-
-    ``points (paper_id, vec)`` are distinct unit vectors; a pair is close if 1
-    minus its inner product is at most ``distance``. Each two blocks meet in
-    one task, which links every point to one other of its connected part, so
-    the links grow with the points and not with the pairs.
-    """
-    blocks = _block_count(points.count(), block)
-    own = points.select("paper_id", "vec", F.pmod(F.xxhash64("paper_id"), F.lit(blocks)).cast("int").alias("own"))
-    left = own.select("paper_id", "vec", F.col("own").alias("a"), F.explode(F.sequence("own", F.lit(blocks - 1))).alias("b"))
-    right = own.select("paper_id", "vec", F.explode(F.sequence(F.lit(0), "own")).alias("a"), F.col("own").alias("b"))
-    id_type = points.schema["paper_id"].dataType
-    links = T.StructType([T.StructField("src", id_type), T.StructField("dst", id_type)])
-
-    def connect(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
-        names, others = one["paper_id"].to_numpy(), other["paper_id"].to_numpy()
-        if not len(names) or not len(others):
-            return pd.DataFrame({"src": names[:0], "dst": names[:0]})
-        near = 1.0 - np.vstack(one["vec"].to_numpy()) @ np.vstack(other["vec"].to_numpy()).T <= distance
-        rows, columns = spanning_labels(near)
-        linked, reached = rows != np.arange(len(rows)), columns < len(rows)
-        return pd.DataFrame({"src": np.concatenate([names[linked], others[reached]]),
-                             "dst": np.concatenate([names[rows[linked]], names[columns[reached]]])})
-
-    return left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(connect, links).filter("src != dst")
-
-
 def _window(by: str, order: list[Column]):
     from pyspark.sql import Window
     return Window.partitionBy(by).orderBy(*order)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import top_n
-from ..functions.vectors import connected_components, exact_top_k, links_within, unit_vectors
+from ..functions.vector_cells import build_cells, close_links, nearest_vectors
+from ..functions.vectors import connected_components, exact_top_k, unit_vectors
 from ..session import cut_lineage
 
 
@@ -322,7 +323,7 @@ def paper_unit_vectors(vectors: DataFrame, method: str = "minilm") -> DataFrame:
 
 
 def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: int = 5,
-                   eps_quantile: float = 0.5, method: str = "minilm") -> DataFrame:
+                   eps_quantile: float = 0.5, method: str = "minilm", model: str | None = None) -> DataFrame:
     """Topics as dense regions of the embedding space; noise papers get -1.
 
     DBSCAN on cosine distance.  A paper's core distance is its distance to
@@ -332,34 +333,55 @@ def density_topics(vectors: DataFrame, min_topic_size: int = 25, min_samples: in
     nearest core point if it is within eps.  Groups
     under ``min_topic_size`` papers are noise.  Topics
     are numbered by falling size, ties by smallest member id.
+
+    ``model`` names a new folder for what ``place_by_density`` needs to put
+    later papers into the same topics.
     """
-    uv = cut_lineage(paper_unit_vectors(vectors, method))
-    nn = cut_lineage(exact_top_k(uv.withColumnRenamed("paper_id", "probe_id"),
-                                 uv.withColumnRenamed("paper_id", "cand_id"), min_samples,
-                                 exclude_self=True))
+    cells = build_cells(paper_unit_vectors(vectors, method).withColumnRenamed("paper_id", "id"))
+    if cells is None:
+        return vectors.sparkSession.createDataFrame([], "paper_id string, topic int")
+    points = cells.points.select("id", "vec")
+    papers = points.select(F.col("id").alias("paper_id"))
+    nn = nearest_vectors(cells, points.withColumnRenamed("id", "probe_id"), min_samples)
     core_d = nn.groupBy("probe_id").agg(F.max(F.lit(1.0) - F.col("score")).alias("cd"),
                                         F.count(F.lit(1)).alias("nk"))
     core_d = cut_lineage(core_d.filter(F.col("nk") >= min_samples))
     eps_row = core_d.agg(F.percentile_approx("cd", eps_quantile, 100_000)).first()
     if eps_row is None or eps_row[0] is None:
-        return uv.select("paper_id", F.lit(-1).alias("topic"))
+        return papers.withColumn("topic", F.lit(-1))
     eps = float(eps_row[0])
-    core = cut_lineage(core_d.filter(F.col("cd") <= eps)
-                       .select(F.col("probe_id").alias("paper_id")).join(uv, "paper_id"))
-    comp = connected_components(core.select(F.col("paper_id").alias("node")), cut_lineage(links_within(core, eps)))
-    others = uv.join(core.select("paper_id"), "paper_id", "left_anti")
-    border = exact_top_k(others.withColumnRenamed("paper_id", "probe_id"),
-                         core.withColumnRenamed("paper_id", "cand_id"), 1) \
-        .filter(F.lit(1.0) - F.col("score") <= eps) \
-        .join(comp.withColumnRenamed("node", "cand_id"), "cand_id") \
-        .select(F.col("probe_id").alias("node"), "component")
+    core = cells.only(core_d.filter(F.col("cd") <= eps).select(F.col("probe_id").alias("id")))
+    comp = connected_components(core.points, cut_lineage(close_links(core, eps)), node="id")
+    others = points.join(core.points.select("id"), "id", "left_anti").withColumnRenamed("id", "probe_id")
+    border = nearest_vectors(core, others, 1, distance=eps).join(comp.withColumnRenamed("id", "cand_id"), "cand_id") \
+        .select(F.col("probe_id").alias("id"), "component")
     member = comp.unionByName(border)
     sizes = member.groupBy("component").agg(F.count(F.lit(1)).alias("sz"))
     big = sizes.filter(F.col("sz") >= min_topic_size)
     w = Window.orderBy(F.col("sz").desc(), F.col("component").asc())
-    numbered = big.withColumn("topic", (F.row_number().over(w) - 1).cast("int"))
-    lab = member.join(numbered, "component").select(F.col("node").alias("paper_id"), "topic")
-    return uv.select("paper_id").join(lab, "paper_id", "left").fillna(-1, subset=["topic"])
+    numbered = cut_lineage(big.withColumn("topic", (F.row_number().over(w) - 1).cast("int")))
+    if model is not None:
+        core.points.join(comp, "id").join(numbered, "component", "left").select(
+            "id", "vec", F.coalesce("topic", F.lit(-1)).alias("topic"), F.lit(eps).alias("eps")).write.parquet(model)
+    lab = member.join(numbered, "component").select(F.col("id").alias("paper_id"), "topic")
+    return papers.join(lab, "paper_id", "left").fillna(-1, subset=["topic"])
+
+
+def place_by_density(model: DataFrame, vectors: DataFrame, method: str = "minilm") -> DataFrame:
+    """(paper_id, topic) of papers by a saved density model: the topic of the nearest core point within reach, else -1.
+
+    ``model`` is the table that ``density_topics`` saved. Nothing is fitted, so
+    papers may be placed all at once or in any batches.
+    """
+    probes = paper_unit_vectors(vectors, method).withColumnRenamed("paper_id", "probe_id")
+    papers, cells = probes.select(F.col("probe_id").alias("paper_id")), build_cells(
+        model.select("id", "vec", F.array().cast("array<string>").alias("owners")))
+    if cells is None:
+        return papers.withColumn("topic", F.lit(-1))
+    near = nearest_vectors(cells, probes, 1, distance=model.first()["eps"])
+    placed = near.join(model.select(F.col("id").alias("cand_id"), "topic"), "cand_id").select(
+        F.col("probe_id").alias("paper_id"), "topic")
+    return papers.join(placed, "paper_id", "left").fillna(-1, subset=["topic"])
 
 
 def reassign_outliers(vectors: DataFrame, assignments: DataFrame,

@@ -105,7 +105,7 @@ def topic_model_corpus(spark: SparkSession, root: str, out: str | None = None) -
     clusters, km = _kmeans(spark, root, proc)
     words, lda_topic, lda = _lda_assignments(spark, root, proc)
     vecs = inputs.vectors(spark, root)
-    dens = cut_lineage(tp.density_topics(vecs, min_topic_size=25))
+    dens = cut_lineage(tp.density_topics(vecs, min_topic_size=25, model=f"{out}/models/density"))
     dens = tp.reassign_outliers(vecs, dens)
     km.write().save(f"{out}/models/kmeans")
     if lda is not None:

@@ -95,12 +95,13 @@ def test_nearest_neighbours_without_any_candidate(spark):
 
 
 def test_links_connect_what_chains_of_close_pairs_connect(spark):
-    from paperlake.functions.vectors import connected_components, links_within
+    from paperlake.functions.vector_cells import build_cells, close_links
+    from paperlake.functions.vectors import connected_components
     angles = {f"p{i:02d}": 0.1 * i + (1.0 if i >= 20 else 0.0) for i in range(40)}  # two long chains with a gap
-    df = spark.createDataFrame([(k, [math.cos(a), math.sin(a)]) for k, a in angles.items()], "paper_id string, vec array<double>")
-    links = links_within(df, 1 - math.cos(0.11), block=7)
+    df = spark.createDataFrame([(k, [math.cos(a), math.sin(a)]) for k, a in angles.items()], "id string, vec array<double>")
+    links = close_links(build_cells(df, block=7), 1 - math.cos(0.11))
     assert links.count() < 40 * 7
-    got = connected_components(df.select(F.col("paper_id").alias("node")), links)
+    got = connected_components(df.select(F.col("id").alias("node")), links)
     assert {r.node: r.component for r in got.collect()} == {k: "p00" if k < "p20" else "p20" for k in angles}
 
 
@@ -133,3 +134,15 @@ def test_density_topics_match_a_single_machine_version(spark, tables):
     want |= {name: -1 for name in ids if name not in want}
     assert set(got) == set(want) and len(set(want.values())) > 1
     assert len(set(got.values())) == len(set(want.values())) == len({(got[i], want[i]) for i in ids})
+
+
+def test_a_saved_density_model_places_papers_as_the_search_did(spark, tables, tmp_path):
+    stored = spark.read.parquet(f"{tables['sf0.01']}/topic_vectors.parquet").withColumn("method", F.lit("minilm"))
+    found = tp.density_topics(stored, min_topic_size=10, model=f"{tmp_path}/model").collect()
+    assert len({r.topic for r in found}) > 1
+    model = spark.read.parquet(f"{tmp_path}/model")
+    assert sorted(tp.place_by_density(model, stored).collect()) == sorted(found)
+    some = stored.filter("paper_id < 'topic_2'")
+    expected = sorted(r for r in found if r.paper_id < "topic_2")
+    assert expected and sorted(tp.place_by_density(model, some).collect()) == expected
+    assert {r.topic for r in tp.place_by_density(model.limit(0), some).collect()} == {-1}
