@@ -58,6 +58,8 @@ def learn_lexicon(texts: DataFrame, size: int) -> dict[str, float]:
     counts = texts.select("label", F.explode(F.array_distinct(stems)).alias("stem")).groupBy("stem").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("n")).filter(F.col("n") >= LEAST_TEXTS)
     toxic, n = texts.agg(F.sum("label"), F.count("*")).first()
+    if not n:
+        return {}
     odds = (F.log((F.col("toxic") + 0.5) / (toxic + 1))
             - F.log((F.col("n") - F.col("toxic") + 0.5) / (n - toxic + 1)))
     best = counts.withColumn("odds", odds).filter("odds > 1").orderBy(F.desc("odds"), "stem").limit(size)

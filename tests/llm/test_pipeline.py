@@ -36,3 +36,10 @@ def test_decisions_hold_for_rows_not_for_ids(spark, tables, rng):
     assert sum(no_near.values()) == 13 and set(clean[1:]) | {passage} < set(no_near)
     assert texts(corpus_pipeline.drop_contaminated, docs) == Counter([*clean, clean[0], clean[5], near])
     assert texts(corpus_pipeline.mix, docs) == Counter(r.text for r in docs.collect())
+
+
+def test_pipeline_without_documents(spark, tables, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(f"{tables['sf0.001']}/{name}.parquet")
+        (table.limit(0) if name == "documents" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

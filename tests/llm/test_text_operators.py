@@ -138,3 +138,11 @@ def test_toxicity_on_held_out_texts(spark, rng):
     assert sum(held_out) / len(held_out) > 0.97
     assert len(scores) == 902 and all(0 <= s <= 1 for s in scores.values())
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
+
+
+def test_toxicity_of_an_empty_table_and_with_labels_of_other_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], ROW)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100, 160)], "doc_id long, label int")
+    assert score_toxicity(docs.limit(0), labels).collect() == []
+    assert score_toxicity(docs.limit(0), labels.limit(0)).collect() == []
+    assert {r.score for r in score_toxicity(docs, labels).collect()} == {0.5}
