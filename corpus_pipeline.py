@@ -7,7 +7,8 @@ finished data and a lost executor costs part of one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperlake.llm.exact_copies import exact_copies
@@ -19,10 +20,19 @@ from paperlake.session import fresh_table, read_table, run_folder
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """A written copy of ``docs`` with a unique ``row``: ids may be null or repeat, so decisions go by row."""
-    path = run_folder(docs.sparkSession, "corpus_pipeline_rows")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    """``docs`` with a unique ``row`` that stays the same in every scan: ids may be null or repeat, so decisions go by row.
+
+    The number is made of the file and the place in it. Documents that don't
+    come straight from files are written first.
+    """
+    try:
+        placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        placed = fresh_table(docs).select("*", "_metadata.file_path", "_metadata.row_index")
+    # One short line for each file; the session holds the same list already.
+    files = placed.select("file_path").distinct().withColumn("file", F.row_number().over(Window.orderBy("file_path")))
+    return (placed.join(F.broadcast(files), "file_path")
+            .withColumn("row", F.shiftleft(F.col("file").cast("long"), 40) + F.col("row_index")).select(*docs.columns, "row"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
