@@ -94,7 +94,7 @@ def test_words_of_shared_contexts_are_closer_than_others(spark):
     groups = [["cat", "dog", "fur", "paw", "tail"], ["bond", "loan", "bank", "rate", "cash"]]
     docs = spark.createDataFrame([([rng.choice(groups[i % 2]) for _ in range(30)],) for i in range(600)],
                                  "tokens array<string>")
-    vectors = {r.word: r.vector for r in embeddings.train_word_vectors(docs, dim=12, partitions=3).collect()}
+    vectors = {r.word: r.vector for r in embeddings.train_word_vectors(docs, dim=12).collect()}
 
     def cosine(a, b):
         dot = sum(x * y for x, y in zip(vectors[a], vectors[b]))
