@@ -46,6 +46,44 @@ def capped_targets(sources: DataFrame, most_epochs: float = 3.0) -> DataFrame:
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)) if level != float("inf") else cap)
 
 
+def _first_that_fit(docs: DataFrame, room: DataFrame) -> DataFrame:
+    """``key``, ``source`` and ``size`` of the documents that fill ``room (of, room)`` in seeded order, without exceeding it."""
+    docs = docs.join(room, F.col("source").eqNullSafe(F.col("of"))).filter("size > 0 and size <= room").select(
+        "key", "source", "size", "slice", "draw", "id", "room")
+    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = docs.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")).select(
+        F.col("source").alias("s"), F.col("slice").alias("part"), F.coalesce(F.sum("slice_size").over(before), F.lit(0)).alias("earlier"))
+    so_far = Window.partitionBy("source", "slice").orderBy("draw", "id", "size", "key").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (docs.withColumn("own", F.sum("size").over(so_far))
+            .join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("part")))
+            .filter("earlier + own <= room").select("key", "source", "size"))
+
+
+def _drawn(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """``key`` of the documents that together have about ``rest`` words of each source.
+
+    A document too large for what is left is passed over and later ones fill
+    the gap, until it is below a thousandth of the target or nothing fits. Then
+    the smallest document left is taken if that comes closer.
+    """
+    wanted = F.greatest(F.col("target") / 1000, F.lit(1.0))
+    room = sources.select(F.col("source").alias("of"), F.col("rest").alias("room"), wanted.alias("enough"))
+    taken = None
+    while True:
+        open_ = F.col("room") >= F.col("enough")
+        left = docs if taken is None else docs.join(taken.select("key").hint("merge"), "key", "left_anti")
+        found = fresh_table(_first_that_fit(left, room.filter(open_).select("of", "room")))
+        if found.isEmpty():
+            smallest = (left.join(room.filter(open_), F.col("source").eqNullSafe(F.col("of"))).filter("size > 0").groupBy("of", "room")
+                        .agg(F.min(F.struct("size", "draw", "id", "key")).alias("next")).filter("next.size < 2 * room").select("next.key"))
+            return smallest if taken is None else taken.select("key").unionByName(smallest)
+        taken = found if taken is None else taken.unionByName(found)
+        used = found.groupBy(F.col("source").alias("by")).agg(F.sum("size").alias("used"))
+        room = fresh_table(room.join(used, F.col("of").eqNullSafe(F.col("by")), "left").select(
+            "of", (F.col("room") - F.coalesce("used", F.lit(0))).alias("room"), "enough"))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most_epochs: float = 3.0, seed: int = 17,
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
                 row_col: str | None = None) -> DataFrame:
@@ -56,7 +94,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most_epochs:
     ``id_col``, ``size`` in words, ``source_size``, ``target`` (of the source)
     and ``repeats``: the whole epochs of the source, and one more for
     documents drawn in seeded order until their words make up the rest. The
-    words taken miss a source's target by half a document at most.
+    words taken miss a source's target by a thousandth at most, or by half the
+    smallest document left where none fits the gap.
 
     A null source is a source like others. Null texts have size 0. Repeated
     rows are drawn one by one. The result depends on the rows and the seed
@@ -67,9 +106,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most_epochs:
     docs = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        word_count(F.col(text_col)).alias("size"), *row)
     draw = F.xxhash64(F.lit(seed), F.col("id").cast("string"))
-    docs = fresh_table(docs.withColumn("draw", draw).withColumn("slice", F.pmod("draw", F.lit(SLICES))))
-    slices = docs.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
+    docs = fresh_table(docs.withColumn("draw", draw).withColumn("slice", F.pmod("draw", F.lit(SLICES)))
+                       .withColumn("key", F.monotonically_increasing_id()))
+    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     if weights is None:
         sources = numbered(sources, F.asc_nulls_last("source")).withColumn(
             "weight", (F.col("number") % 3 + 1).cast("double")).drop("number")
@@ -81,17 +120,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, most_epochs:
     epochs = F.col("target") / F.col("source_size")
     sources = sources.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(epochs)).otherwise(0)).withColumn(
         "rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (slices.withColumn("earlier", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))
-              .select(F.col("source").alias("s"), F.col("slice").alias("part"), "earlier"))
-    per_slice = slices.join(sources, F.col("s").eqNullSafe(F.col("source"))).drop("source")
-    within = Window.partitionBy("source", "slice").orderBy("draw", "id", "size", *(["row"] if row_col else [])).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    drawn = docs.withColumn("middle", F.sum("size").over(within) - F.col("size") / 2)
-    return (drawn.join(per_slice, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("part")))
+    sources = fresh_table(sources)
+    drawn = _drawn(docs, sources).withColumn("drawn", F.lit(1)).hint("merge")
+    per_source = sources.select(F.col("source").alias("s"), "source_size", "target", "whole")
+    return (docs.join(per_source, F.col("source").eqNullSafe(F.col("s"))).join(drawn, "key", "left")
             .select(F.col("id").alias(id_col), *([F.col("row").alias(row_col)] if row_col else []), "size", "source_size", "target",
-                    (F.col("whole") + (F.col("earlier") + F.col("middle") < F.col("rest")).cast("long"))
-                    .alias("repeats")))
+                    (F.col("whole") + F.coalesce("drawn", F.lit(0))).cast("long").alias("repeats")))
 
 
 def source_mix_report(spark, folder: str) -> DataFrame:

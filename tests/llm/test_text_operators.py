@@ -83,6 +83,18 @@ def test_mix_follows_weights_within_the_cap(spark, rng):
     assert all(abs(taken[s] - targets[s]) <= 20 for s in targets)
 
 
+def test_a_large_document_does_not_end_the_draw(spark, rng):
+    """Each source has a few very long texts; all must still come close to their targets."""
+    sizes = [(i, f"s{i % 6}", 3000 if i % 60 < 6 else rng.randint(1, 40)) for i in range(1200)]
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, s, n in sizes], "doc_id long, source string, text string")
+    rows = defaultdict(list)
+    for r in mix_sources(docs).collect():
+        rows[sizes[r.doc_id][1]].append(r)
+    for own in rows.values():
+        miss = abs(own[0].target - sum(r["size"] * r["repeats"] for r in own))
+        assert miss <= own[0].target / 100
+
+
 def test_boilerplate_lines(spark, rng, same_rows):
     lines = [f"L{i}" for i in range(30)]
     rows = [(i, f"s{rng.randint(0, 14)}" if i % 17 else None, rng.choice(["\n", "\r\n"]).join(
