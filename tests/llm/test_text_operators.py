@@ -84,15 +84,14 @@ def test_mix_follows_weights_within_the_cap(spark, rng):
 
 
 def test_a_large_document_does_not_end_the_draw(spark, rng):
-    """Each source has a few very long texts; all must still come close to their targets."""
-    sizes = [(i, f"s{i % 6}", 3000 if i % 60 < 6 else rng.randint(1, 40)) for i in range(1200)]
-    docs = spark.createDataFrame([(i, s, "w " * n) for i, s, n in sizes], "doc_id long, source string, text string")
-    rows = defaultdict(list)
-    for r in mix_sources(docs).collect():
-        rows[sizes[r.doc_id][1]].append(r)
-    for own in rows.values():
-        miss = abs(own[0].target - sum(r["size"] * r["repeats"] for r in own))
-        assert miss <= own[0].target / 100
+    """One source has a text far larger than its target; wherever the draw meets it, shorter ones fill the target."""
+    sizes = [("a", 50_000)] + [("a", rng.randint(1, 40)) for _ in range(1000)] + [("b", 2000)] * 500
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, (s, n) in enumerate(sizes)], "doc_id long, source string, text string")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 70.0)], "source string, weight double")
+    for seed in range(3):
+        own = [r for r in mix_sources(docs, weights, seed=seed).collect() if sizes[r.doc_id][0] == "a"]
+        assert 10_000 < own[0].target < 18_000
+        assert abs(own[0].target - sum(r["size"] * r["repeats"] for r in own)) <= 20
 
 
 def test_boilerplate_lines(spark, rng, same_rows):
