@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import retrieval as rt
 from ..operators import text as tops
-from ..functions.vectors import hashing_encoder
+from ..functions.vectors import hashing_encoder, unit_vectors
 from ..session import cut_lineage, run_folder
 from ..sources import search_index, stages
 from . import inputs
@@ -29,8 +29,8 @@ def _lexical(spark, root, judg, k, index=None):
     return rt.bm25_search(index if index is not None else _index(spark, root), judg, k)
 
 
-def _dense(spark, root, judg, k):
-    vecs = inputs.minilm(spark, root)
+def _dense(spark, root, judg, k, vecs=None):
+    vecs = vecs if vecs is not None else inputs.minilm(spark, root)
     return rt.dense_search(vecs, rt.source_query_vectors(vecs, judg), k)
 
 
@@ -66,9 +66,9 @@ def retrieval_metrics(spark: SparkSession, root: str) -> DataFrame:
     return rt.retrieval_metrics(_lexical(spark, root, judg, 20), judg)
 
 
-def _three_runs(spark, root, judg, weights=(0.3, 0.7), index=None):
+def _three_runs(spark, root, judg, weights=(0.3, 0.7), index=None, vecs=None):
     lex50 = cut_lineage(_lexical(spark, root, judg, 50, index))
-    dn50 = cut_lineage(_dense(spark, root, judg, 50))
+    dn50 = cut_lineage(_dense(spark, root, judg, 50, vecs))
     lex20 = lex50.filter(F.col("rank") <= 20)
     dn20 = dn50.filter(F.col("rank") <= 20)
     hyb20 = rt.hybrid_search(lex50, dn50, weights, 20)
@@ -101,12 +101,14 @@ def evaluate_retrieval(spark: SparkSession, root: str, out: str | None = None) -
     the three retrievers on the other judgments and store everything."""
     out = out or run_folder(spark, "evaluate_retrieval")
     index = stages.load_or_build(spark, f"{out}/bm25_index", lambda: _index(spark, root))
+    units = unit_vectors(inputs.minilm(spark, root), "paper_id", "embedding", "embedding")
+    units = spark.read.parquet(stages.write_stage(units, out, "unit_vectors"))
     judg = inputs.judgments(spark, root)
     tune, rest = _tuning_split(judg)
     tuning = rt.tune_hybrid_weights(cut_lineage(_lexical(spark, root, tune, 50, index)),
-                                    cut_lineage(_dense(spark, root, tune, 50)), tune)
+                                    cut_lineage(_dense(spark, root, tune, 50, units)), tune)
     weights = rt.chosen_weights(tuning)
-    res = rt.compare_retrievers(_three_runs(spark, root, rest, weights, index), rest) \
+    res = rt.compare_retrievers(_three_runs(spark, root, rest, weights, index, units), rest) \
         .withColumn("bm25_weight", F.lit(float(weights[0])))
     res.write.parquet(f"{out}/evaluation")
     tuning.write.parquet(f"{out}/tuning")

@@ -157,3 +157,11 @@ def test_dense_search_matches_numpy(spark):
         rows = [r for r in got if r["query_id"] == qi]
         assert [r["paper_id"] for r in rows] == [f"d{j:02d}" for j in order]
         assert [r["score"] for r in rows] == pytest.approx([s[j] for j in order])
+
+
+def test_the_evaluation_searches_the_unit_vectors_it_stores(spark, tables, tmp_path):
+    from paperlake.plans import search
+    found = search.evaluate_retrieval(spark, tables["sf0.001"], f"{tmp_path}/run")
+    assert {r.retriever for r in found.collect()} == {"bm25", "dense", "hybrid"}
+    units = spark.read.parquet(f"{tmp_path}/run/unit_vectors").collect()
+    assert units and all(abs(sum(x * x for x in r.embedding) - 1) < 1e-9 for r in units)
