@@ -102,6 +102,7 @@ def kmeans_clusters(features: DataFrame, k: int = 10, restarts: int = 10, seed:
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
+    feats.unpersist()
     out = best[1].transform(feats).select("paper_id", F.col("cluster").cast("int"))
     return out, best[1]
 
@@ -159,6 +160,7 @@ def lda_topics(processed: DataFrame, k: int = 10, passes: int = 10, words: int =
     lda = LDA(k=k, maxIter=passes, optimizer="online", subsamplingRate=1.0, seed=seed,
               featuresCol="features", learningOffset=1.0)
     model = lda.fit(data)
+    data.unpersist()
     topics = model.describeTopics(words)
     # The vocabulary is model-sized (at most the dictionary's term cap); it
     # joins back to the term indices as a small table, not as a literal.
@@ -201,39 +203,52 @@ def dominant_topic(dist: DataFrame, col: str = "distribution") -> DataFrame:
                        F.when(~none, mx).cast("double").alias("probability"))
 
 
-def _window_counts(token_rows, word_topics: dict, window: int):
-    """Per-paper window counts of topic words and same-topic word pairs."""
-    out = {}
-    n_windows = 0
-    for toks in token_rows:
-        toks = list(toks) if toks is not None else []
-        n = len(toks)
-        nw = max(1, n - window + 1)
-        n_windows += nw
-        pos = {}
-        for i, t in enumerate(toks):
-            if t in word_topics:
-                pos.setdefault(t, []).append(i)
-        if not pos:
-            continue
-        words = sorted(pos)
-        masks = np.zeros((len(words), nw + 1), dtype=np.int32)
-        for r, w in enumerate(words):
-            p = np.asarray(pos[w])
-            lo = np.clip(p - window + 1, 0, nw - 1)
-            hi = np.clip(p, 0, nw - 1)
-            np.add.at(masks[r], lo, 1)
-            np.add.at(masks[r], hi + 1, -1)
-        present = (np.cumsum(masks, axis=1)[:, :nw] > 0).astype(np.float64)
-        co = present @ present.T
-        for a, wa in enumerate(words):
-            for b, wb in enumerate(words):
-                if b < a:
-                    continue
-                if a == b or word_topics[wa] & word_topics[wb]:
-                    key = (wa, wb)
-                    out[key] = out.get(key, 0.0) + co[a, b]
-    return out, n_windows
+def shared_windows(positions: list[np.ndarray], pairs: np.ndarray, window: int, n_windows: int) -> np.ndarray:
+    """Number of windows that hold both words of each pair.
+
+    ``positions`` are the sorted places of each word; ``pairs`` has two rows of
+    indices into it. The windows that hold a word are kept as merged intervals
+    of window starts, so memory grows with the places, not with the text.
+    """
+    word = np.repeat(np.arange(len(positions)), [len(p) for p in positions])
+    at = np.concatenate(positions)
+    # Every word has an axis of its own; all axes lie one behind the other.
+    axis = n_windows + 1
+    starts = np.clip(at - window + 1, 0, n_windows - 1) + word * axis
+    ends = np.clip(at, 0, n_windows - 1) + 1 + word * axis
+    begins = np.append(True, starts[1:] > ends[:-1])
+    starts, ends, word = starts[begins], ends[np.append(begins[1:], True)], word[begins]
+    before = np.cumsum(ends - starts) - (ends - starts)
+
+    def covered(x: np.ndarray) -> np.ndarray:
+        i = np.maximum(np.searchsorted(starts, x, "right") - 1, 0)
+        return before[i] + np.clip(x, starts[i], ends[i]) - starts[i]
+
+    first = np.searchsorted(word, np.arange(len(positions) + 1))
+    left, right = pairs
+    sizes = first[left + 1] - first[left]
+    offsets = np.cumsum(sizes) - sizes
+    take = np.arange(sizes.sum()) + np.repeat(first[left] - offsets, sizes)
+    shift = np.repeat((right - left) * axis, sizes)
+    return np.add.reduceat(covered(ends[take] + shift) - covered(starts[take] + shift), offsets)
+
+
+def _window_counts(texts, words: dict[str, int], related: np.ndarray, window: int) -> tuple[np.ndarray, int]:
+    """Windows of all texts that hold both of two related words, and the number of windows."""
+    counts, total = np.zeros(related.shape, dtype=np.int64), 0
+    for tokens in texts:
+        tokens = [] if tokens is None else tokens
+        n_windows = max(1, len(tokens) - window + 1)
+        total += n_windows
+        places: dict[int, list[int]] = {}
+        for at, token in enumerate(tokens):
+            if token in words:
+                places.setdefault(words[token], []).append(at)
+        if places:
+            found = np.array(sorted(places))
+            pairs = np.array(np.nonzero(np.triu(related[np.ix_(found, found)])))
+            counts[tuple(found[pairs])] += shared_windows([np.array(places[w]) for w in found], pairs, window, n_windows)
+    return counts, total
 
 
 def topic_coherence(topic_words: DataFrame, processed: DataFrame, window: int = 110,
@@ -248,22 +263,22 @@ def topic_coherence(topic_words: DataFrame, processed: DataFrame, window: int =
     topics = {}
     for r in tw:
         topics.setdefault(int(r["topic"]), []).append((int(r["rank"]), r["term"]))
-    word_topics = {}
-    for t, ws in topics.items():
-        for _, w in ws:
-            word_topics.setdefault(w, set()).add(t)
-    schema = "a string, b string, c double"
+    names = sorted({w for ws in topics.values() for _, w in ws})
+    place = {w: i for i, w in enumerate(names)}
+    related = np.eye(len(names), dtype=bool)
+    for ws in topics.values():
+        members = [place[w] for _, w in ws]
+        related[np.ix_(members, members)] = True
 
     def run(batches):
         for pdf in batches:
-            counts, nwin = _window_counts(pdf[col], word_topics, window)
-            rows = [(a, b, c) for (a, b), c in counts.items()] + [("", "", float(nwin))]
-            yield pd.DataFrame(rows, columns=["a", "b", "c"])
-
-    sums = processed.select(col).mapInPandas(run, schema).groupBy("a", "b").agg(
-        F.sum("c").alias("c")).collect()
-    pair = {(r["a"], r["b"]): r["c"] for r in sums}
-    total = pair.pop(("", ""), 0.0)
+            counts, n_windows = _window_counts(pdf[col], place, related, window)
+            a, b = np.nonzero(counts)
+            yield pd.DataFrame({"a": np.append(a, -1), "b": np.append(b, -1), "c": np.append(counts[a, b], n_windows)})
+
+    sums = processed.select(col).mapInPandas(run, "a int, b int, c long").groupBy("a", "b").agg(F.sum("c").alias("c")).collect()
+    pair = {(names[r["a"]], names[r["b"]]): r["c"] for r in sums if r["a"] >= 0}
+    total = sum(r["c"] for r in sums if r["a"] < 0)
     spark = processed.sparkSession
     rows = []
     for t in sorted(topics):
