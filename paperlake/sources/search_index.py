@@ -1,9 +1,15 @@
 """A saved search index that grows: postings, term weights and unit vectors.
 
-Every addition of papers is a folder of its own below the index, holding the
-new papers, postings and vectors, and the weights of all terms known by then.
-The weights are written last and make the addition count, so one that failed
-half way is never read. A search reads these tables and builds nothing.
+Every addition of papers is a part of its own: a folder below ``parts`` with
+the new papers, postings and vectors. Eight parts of one level are merged into
+one of the next, so thousands of small additions leave a few dozen tables to
+open, and each paper is rewritten once a level.
+
+A state below ``states`` holds the weights of all terms and lists the parts
+that belong to it. The list is written last and makes the state count: what
+failed half way is never read, and a search that began before an addition goes
+on reading the older parts. Merged parts therefore stay until the owner of the
+folder removes them. One job at a time may add papers.
 """
 
 from __future__ import annotations
@@ -21,17 +27,40 @@ from ..session import checked_broadcast, cut_lineage
 from .stages import finished_tables
 
 
-def _additions(spark: SparkSession, index: str) -> list[str]:
-    return finished_tables(spark, index, "terms/_SUCCESS")
+# Parts of one level that are merged into one of the next.
+PARTS_OF_A_LEVEL = 8
+TABLES = ("papers", "postings", "vectors")
 
 
-def _saved(spark: SparkSession, additions: list[str], table: str) -> DataFrame:
-    return spark.read.parquet(*[f"{folder}/{table}" for folder in additions])
+def states(spark: SparkSession, index: str) -> list[str]:
+    """Folders of the finished states of ``index``; the last one is current."""
+    return finished_tables(spark, f"{index}/states", "parts/_SUCCESS")
+
+
+def parts_of(spark: SparkSession, index: str, state: str) -> list[tuple[str, int]]:
+    """Folder and level of each part that belongs to ``state``, oldest first."""
+    rows = spark.read.parquet(f"{state}/parts").orderBy("number").collect()
+    return [(f"{index}/parts/{r.name}", r.level) for r in rows]
+
+
+def _saved(spark: SparkSession, parts: list[tuple[str, int]], table: str) -> DataFrame:
+    return spark.read.parquet(*[f"{folder}/{table}" for folder, _ in parts])
 
 
 def is_empty(spark: SparkSession, index: str) -> bool:
     """True if no papers were added to ``index`` yet."""
-    return not _additions(spark, index)
+    return not states(spark, index)
+
+
+def _merged(spark: SparkSession, index: str, parts: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """The parts after merging every full level, lowest first."""
+    while len(parts) >= PARTS_OF_A_LEVEL and parts[-PARTS_OF_A_LEVEL][1] == parts[-1][1]:
+        full, level = parts[-PARTS_OF_A_LEVEL:], parts[-1][1]
+        folder = f"{index}/parts/{uuid.uuid4().hex}"
+        for table in TABLES:
+            _saved(spark, full, table).write.parquet(f"{folder}/{table}")
+        parts = [*parts[:-PARTS_OF_A_LEVEL], (folder, level + 1)]
+    return parts
 
 
 def add_papers(spark: SparkSession, index: str, papers: DataFrame, vectors: DataFrame) -> None:
@@ -40,7 +69,8 @@ def add_papers(spark: SparkSession, index: str, papers: DataFrame, vectors: Data
     What the index already holds of a paper id stays as it is. Of several rows
     of one id the smallest counts; null and zero vectors are left out.
     """
-    earlier = _additions(spark, index)
+    known = states(spark, index)
+    earlier = parts_of(spark, index, known[-1]) if known else []
     new = first_per_key(papers.select("paper_id", "title", "abstract"), ["paper_id"], [])
     found = vectors.filter("embedding is not null").groupBy("paper_id").agg(F.min("embedding").alias("embedding"))
     found = unit_vectors(found, "paper_id", "embedding", "embedding")
@@ -51,23 +81,27 @@ def add_papers(spark: SparkSession, index: str, papers: DataFrame, vectors: Data
     found = cut_lineage(found)
     if earlier and new.isEmpty() and found.isEmpty():
         return
-    folder = f"{index}/{len(earlier):06d}-{uuid.uuid4().hex}"
-    new.select("paper_id", F.size("terms").alias("dl")).write.parquet(f"{folder}/papers")
-    rt.postings_of(new).write.parquet(f"{folder}/postings")
-    found.write.parquet(f"{folder}/vectors")
-
-    frequencies = spark.read.parquet(f"{folder}/postings").groupBy("term").agg(F.count("*").alias("df"))
-    if earlier:
-        before = _saved(spark, earlier[-1:], "terms").select("term", "df")
+    added = f"{index}/parts/{uuid.uuid4().hex}"
+    new.select("paper_id", F.size("terms").alias("dl")).write.parquet(f"{added}/papers")
+    rt.postings_of(new).write.parquet(f"{added}/postings")
+    found.write.parquet(f"{added}/vectors")
+
+    frequencies = spark.read.parquet(f"{added}/postings").groupBy("term").agg(F.count("*").alias("df"))
+    if known:
+        before = spark.read.parquet(f"{known[-1]}/terms").select("term", "df")
         frequencies = frequencies.unionByName(before).groupBy("term").agg(F.sum("df").alias("df"))
-    n_docs, mean_length = _saved(spark, [*earlier, folder], "papers").agg(F.count("*"), F.avg("dl")).first()
+    parts = _merged(spark, index, [*earlier, (added, 0)])
+    n_docs, mean_length = _saved(spark, parts, "papers").agg(F.count("*"), F.avg("dl")).first()
     weights = rt.term_weights(frequencies, n_docs).withColumn("avgdl", F.lit(float(mean_length or 0.0)))
-    weights.write.parquet(f"{folder}/terms")
+    state = f"{index}/states/{len(known):09d}-{uuid.uuid4().hex}"
+    weights.write.parquet(f"{state}/terms")
+    rows = [(i, folder.rsplit("/", 1)[1], level) for i, (folder, level) in enumerate(parts)]
+    spark.createDataFrame(rows, "number int, name string, level int").coalesce(1).write.parquet(f"{state}/parts")
 
 
 def stored_vectors(spark: SparkSession, index: str) -> DataFrame:
     """(paper_id, embedding): the saved unit vectors."""
-    return _saved(spark, _additions(spark, index), "vectors")
+    return _saved(spark, parts_of(spark, index, states(spark, index)[-1]), "vectors")
 
 
 def search(spark: SparkSession, index: str, queries: DataFrame, query_vectors: DataFrame, k: int = 10,
@@ -76,10 +110,11 @@ def search(spark: SparkSession, index: str, queries: DataFrame, query_vectors: D
 
     Only weights of terms that some query asks for leave their table.
     """
-    additions = _additions(spark, index)
+    state = states(spark, index)[-1]
+    parts = parts_of(spark, index, state)
     asked = queries.select(F.explode(analyze(F.col("query"))).alias("term")).distinct()
-    known = _saved(spark, additions[-1:], "terms").join(checked_broadcast(asked), "term", "left_semi")
-    postings = _saved(spark, additions, "postings").join(checked_broadcast(known), "term")
+    known = spark.read.parquet(f"{state}/terms").join(checked_broadcast(asked), "term", "left_semi")
+    postings = _saved(spark, parts, "postings").join(checked_broadcast(known), "term")
     lexical = cut_lineage(rt.bm25_search(postings, queries, expand_k))
-    dense = cut_lineage(rt.dense_search(_saved(spark, additions, "vectors"), query_vectors, expand_k))
+    dense = cut_lineage(rt.dense_search(_saved(spark, parts, "vectors"), query_vectors, expand_k))
     return rt.hybrid_search(lexical, dense, weights, k)

@@ -79,9 +79,9 @@ def test_a_grown_index_answers_like_a_whole_one(spark, tables, tmp_path):
     some = papers.filter("source != 'arxiv'")
     search_index.add_papers(spark, index, some, vectors.join(some, "paper_id", "left_semi"))
     search_index.add_papers(spark, index, papers, vectors)
-    before = search_index.finished_tables(spark, index, "terms/_SUCCESS")
+    before = search_index.states(spark, index)
     search_index.add_papers(spark, index, papers, vectors)  # nothing is new
-    assert search_index.finished_tables(spark, index, "terms/_SUCCESS") == before and len(before) == 2
+    assert search_index.states(spark, index) == before and len(before) == 2
 
     judged = inputs.judgments(spark, root)
     queries = source_query_vectors(search_index.stored_vectors(spark, index), judged)
@@ -92,12 +92,32 @@ def test_a_grown_index_answers_like_a_whole_one(spark, tables, tmp_path):
     assert rows(search_index.search(spark, index, judged, queries)) == rows(search.hybrid_search(spark, root)) != []
 
 
+def test_many_small_additions_leave_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_index, "PARTS_OF_A_LEVEL", 2)
+    index, whole = str(tmp_path / "index"), str(tmp_path / "whole")
+    papers = spark.createDataFrame([(f"p{i}", f"graph number{i}", "graph " * i) for i in range(5)],
+                                   "paper_id string, title string, abstract string")
+    vectors = spark.createDataFrame([(f"p{i}", [1.0, float(i)]) for i in range(5)], "paper_id string, embedding array<double>")
+    for i in range(5):
+        one = F.col("paper_id") == f"p{i}"
+        search_index.add_papers(spark, index, papers.filter(one), vectors.filter(one))
+    search_index.add_papers(spark, whole, papers, vectors)
+    states = search_index.states(spark, index)
+    levels = [[level for _, level in search_index.parts_of(spark, index, s)] for s in states]
+    assert levels == [[0], [1], [1, 0], [2], [2, 0]]
+    queries = spark.createDataFrame([(1, "graph"), (2, "number3")], "query_id long, query string")
+    asked = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "query_id long, embedding array<double>")
+    answers = [sorted((r.query_id, r["rank"], r.paper_id, round(r.combined_score, 9)) for r in search_index.search(
+        spark, folder, queries, asked).collect()) for folder in (index, whole)]
+    assert answers[0] == answers[1] != []
+
+
 def test_a_second_search_builds_nothing(spark, tables, tmp_path):
     index = str(tmp_path / "index")
     first = sorted(map(str, search.answer_search(spark, tables["sf0.001"], index=index).collect()))
-    built = search_index.finished_tables(spark, index, "terms/_SUCCESS")
+    built = search_index.states(spark, index)
     assert sorted(map(str, search.answer_search(spark, tables["sf0.001"], index=index).collect())) == first != []
-    assert search_index.finished_tables(spark, index, "terms/_SUCCESS") == built and len(built) == 1
+    assert search_index.states(spark, index) == built and len(built) == 1
 
 
 def test_alerts_survive_restarts_and_late_rows(spark, tmp_path):
