@@ -107,3 +107,8 @@ def suffix_lemma(c: Column) -> Column:
     """Base form of a token by the suffix rule: ``-ing``, ``-ed`` or ``-es``
     removed when at least two characters are left."""
     return F.regexp_replace(c, r"^(.{2,})(?:ing|ed|es)$", "$1")
+
+
+def padded(words: Column) -> Column:
+    """Words with one space before and after each, so that a phrase stands in a text exactly when its padded form does."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))

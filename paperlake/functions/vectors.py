@@ -63,7 +63,8 @@ def best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
                 probe_id: str = "probe_id", cand_id: str = "cand_id",
-                vec: str = "vec", exclude_self: bool = False, block: int = 2048) -> DataFrame:
+                vec: str = "vec", exclude_self: bool = False, block: int = 2048,
+                decimals: int = 12) -> DataFrame:
     """Exact top-k candidates per probe by inner product.
 
     ``probes`` has (probe_id, vec) and ``candidates`` (cand_id, vec), vectors
@@ -98,7 +99,7 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
         pm = np.vstack(left["vec"].to_numpy()).astype(np.float64)
         cm = np.vstack(right["vec"].to_numpy()).astype(np.float64)
         # Equal vectors may differ in the last digits; rounded, they tie and the smaller id comes first.
-        scores = np.round(pm @ cm.T, 12)
+        scores = np.round(pm @ cm.T, decimals)
         cids = right["cand_id"].to_numpy()
         pids = left["probe_id"].to_numpy()
         if exclude_self:
@@ -118,13 +119,14 @@ def exact_top_k(probes: DataFrame, candidates: DataFrame, k: int, *,
         {"probe_id": probe_id, "cand_id": cand_id})
 
 
-def top_k_of_broadcast(probes: DataFrame, candidates: DataFrame, k: int, most_probes: int = 4096) -> DataFrame | None:
+def top_k_of_broadcast(probes: DataFrame, candidates: DataFrame, k: int, most_probes: int = 4096,
+                       decimals: int = 12) -> DataFrame | None:
     """Exact top-k candidates by cosine for a bounded table of probes, or None if it is larger.
 
     ``probes (probe_id, vec)`` are sent to every task, at most ``most_probes``
     of them; ``candidates (cand_id, vec)`` are read where they lie, and each
     batch keeps its best ``k``. Null and zero vectors and repeated candidate
-    rows are left out. Scores are rounded to 12 decimals, so equal vectors tie
+    rows are left out. Scores are rounded to ``decimals``, so equal vectors tie
     and the smaller candidate id comes first.
     """
     rows = probes.limit(most_probes + 1).collect()
@@ -147,7 +149,7 @@ def top_k_of_broadcast(probes: DataFrame, candidates: DataFrame, k: int, most_pr
             if not len(keep):
                 continue
             names = pdf["cand_id"].to_numpy()[keep]
-            scores = np.round(queries @ (vectors[keep] / length[keep, None]).T, 12)
+            scores = np.round(queries @ (vectors[keep] / length[keep, None]).T, decimals)
             order = np.argsort(names, kind="stable")
             found = []
             for i, row in enumerate(scores):

@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.feature import (PCA, CountVectorizerModel, ElementwiseProduct, Normalizer,
                                 StandardScaler)
@@ -47,8 +48,7 @@ def tfidf_vocabulary(processed: DataFrame, max_features: int = 5000, min_df: int
                      max_df: float = 0.95, text: str = "processed_text"):
     """(vocabulary rows (term, df, idf, index), N) after document-frequency
     pruning and the ``max_features`` cut (highest total count, ties by term)."""
-    docs = processed.select("paper_id", tfidf_tokens(F.col(text)).alias("_tok")) \
-        .select("paper_id", tfidf_terms("_tok").alias("terms"))
+    docs = tfidf_documents(processed, text)
     n = docs.count()
     tf = docs.select("paper_id", F.explode("terms").alias("term")).groupBy("paper_id", "term") \
         .agg(F.count(F.lit(1)).alias("tf"))
@@ -70,20 +70,28 @@ def tfidf(processed: DataFrame, max_features: int = 5000, min_df: int = 2,
     return w.select("paper_id", "term", (F.col("raw") / normw).alias("weight"))
 
 
+def tfidf_documents(processed: DataFrame, text: str = "processed_text") -> DataFrame:
+    """(paper_id, terms): the unigrams and bigrams that ``tfidf_model`` weighs."""
+    return processed.select("paper_id", tfidf_tokens(F.col(text)).alias("_tok")).select("paper_id", tfidf_terms("_tok").alias("terms"))
+
+
+def tfidf_model(processed: DataFrame, max_features: int = 5000, min_df: int = 2, max_df: float = 0.95) -> PipelineModel:
+    """Native transformers from ``terms`` to TF-IDF rows (``features``) with the term weights of ``processed``."""
+    rows = tfidf_vocabulary(processed, max_features, min_df, max_df)[2].orderBy("term").collect()
+    # Without kept terms the only one is '', which no paper holds: all rows are zero.
+    terms, weights = [r["term"] for r in rows] or [""], [r["idf"] for r in rows] or [0.0]
+    return PipelineModel([
+        CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="_c"),
+        ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="_c", outputCol="_w"),
+        Normalizer(p=2.0, inputCol="_w", outputCol="features")])
+
+
 def tfidf_vectors(processed: DataFrame, max_features: int = 5000, min_df: int = 2,
                   max_df: float = 0.95) -> DataFrame:
-    """(paper_id, features): the same TF-IDF rows as sparse vectors, built by
-    native transformers; a paper without kept terms is the zero vector."""
-    docs, _, vocab, _ = tfidf_vocabulary(processed, max_features, min_df, max_df)
-    rows = vocab.orderBy("term").collect()
-    terms = [r["term"] for r in rows]
-    if not terms:
-        return docs.select("paper_id", array_to_vector(F.array(F.lit(0.0))).alias("features"))
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="_c")
-    idf = ElementwiseProduct(scalingVec=Vectors.dense([r["idf"] for r in rows]),
-                             inputCol="_c", outputCol="_w")
-    norm = Normalizer(p=2.0, inputCol="_w", outputCol="features")
-    return norm.transform(idf.transform(cv.transform(docs))).select("paper_id", "features")
+    """(paper_id, features): the same TF-IDF rows as sparse vectors; a paper
+    without kept terms is the zero vector."""
+    model = tfidf_model(processed, max_features, min_df, max_df)
+    return model.transform(tfidf_documents(processed)).select("paper_id", "features")
 
 
 def kmeans_clusters(features: DataFrame, k: int = 10, restarts: int = 10, seed: int = 42,
@@ -399,21 +407,33 @@ def place_by_density(model: DataFrame, vectors: DataFrame, method: str = "minilm
     return papers.join(placed, "paper_id", "left").fillna(-1, subset=["topic"])
 
 
+def _one_vector(vectors: DataFrame, method: str) -> DataFrame:
+    return vectors.filter((F.col("method") == method) & F.col("embedding").isNotNull()) \
+        .groupBy("paper_id").agg(F.min("embedding").alias("embedding"))
+
+
+def topic_centres(vectors: DataFrame, assignments: DataFrame, method: str = "minilm") -> DataFrame:
+    """(topic, embedding): the mean vector of each topic from 0 on."""
+    members = assignments.filter(F.col("topic") >= 0).join(_one_vector(vectors, method), "paper_id").withColumn(
+        "f", array_to_vector("embedding"))
+    return members.groupBy("topic").agg(Summarizer.mean(F.col("f")).alias("m")).select(
+        "topic", vector_to_array("m", "float64").alias("embedding"))
+
+
+def nearest_centre(centres: DataFrame, vectors: DataFrame, method: str = "minilm") -> DataFrame:
+    """(paper_id, topic): the topic of nearest centre by cosine, ties to the
+    lowest, for each paper with a vector that isn't all zeros."""
+    probes = unit_vectors(_one_vector(vectors, method), "paper_id", "embedding").withColumnRenamed("paper_id", "probe_id")
+    candidates = unit_vectors(centres, "topic", "embedding").withColumnRenamed("topic", "cand_id")
+    return exact_top_k(probes, candidates, 1).select(F.col("probe_id").alias("paper_id"), F.col("cand_id").alias("topic"))
+
+
 def reassign_outliers(vectors: DataFrame, assignments: DataFrame,
                       method: str = "minilm") -> DataFrame:
     """Move each -1 paper with a vector to the topic of nearest centroid by
     cosine (ties to the lowest topic); (paper_id, topic, was_outlier)."""
-    v = vectors.filter((F.col("method") == method) & F.col("embedding").isNotNull()) \
-        .groupBy("paper_id").agg(F.min("embedding").alias("embedding"))
-    members = assignments.filter(F.col("topic") >= 0).join(v, "paper_id").withColumn(
-        "f", array_to_vector("embedding"))
-    cents = members.groupBy("topic").agg(Summarizer.mean(F.col("f")).alias("m")).select(
-        F.col("topic").alias("cand_id"), vector_to_array("m", "float64").alias("embedding"))
-    cents = unit_vectors(cents, "cand_id", "embedding")
-    outl = assignments.filter(F.col("topic") == -1).join(v, "paper_id")
-    probes = unit_vectors(outl, "paper_id", "embedding").withColumnRenamed("paper_id", "probe_id")
-    best = exact_top_k(probes, cents, 1).select(F.col("probe_id").alias("paper_id"),
-                                                 F.col("cand_id").alias("new_topic"))
+    outliers = vectors.join(assignments.filter(F.col("topic") == -1).select("paper_id"), "paper_id", "left_semi")
+    best = nearest_centre(topic_centres(vectors, assignments, method), outliers, method).withColumnRenamed("topic", "new_topic")
     out = assignments.join(best, "paper_id", "left")
     return out.select("paper_id", F.when(F.col("topic") == -1, F.coalesce("new_topic", F.lit(-1)))
                       .otherwise(F.col("topic")).cast("int").alias("topic"),

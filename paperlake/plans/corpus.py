@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.vectors import hashing_encoder
+from ..operators import authors
 from ..operators import quality as q
 from ..operators import retrieval as rt
 from ..operators import text as tops
@@ -31,6 +32,11 @@ def ingest_scholar(spark: SparkSession, root: str) -> DataFrame:
     return landed.ingest_scholar(read_table(spark, root, "scholar_pages"))
 
 
+def map_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Output, citations, co-authors and group of every author of the collected literature."""
+    return authors.map_authors(ingest_scholar(spark, root))
+
+
 def unify_sources(spark: SparkSession, root: str) -> DataFrame:
     return landed.unify_sources({"arxiv": ingest_feed(spark, root),
                                  "acl": normalize_bib(spark, root),

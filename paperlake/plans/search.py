@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import passages
 from ..operators import retrieval as rt
 from ..operators import text as tops
 from ..functions.vectors import hashing_encoder, unit_vectors
 from ..session import cut_lineage, run_folder
 from ..sources import search_index, stages
 from . import inputs
+from .text import split_sentences
 from ..functions import text as _tx
 
 TUNING_QUERIES = 20
@@ -138,6 +140,22 @@ def answer_search(spark: SparkSession, root: str, queries: DataFrame | None = No
     return rt.search_digest(hits, papers, inputs.labels(spark, root))
 
 
+def find_passages(spark: SparkSession, root: str, encode: passages.Encoder, questions: DataFrame | None = None, k: int = 10,
+                  index: str | None = None, batch_size: int = 256) -> DataFrame:
+    """The ``k`` sentences closest in meaning to each question, by the caller's own encoder.
+
+    ``questions`` has (query_id, query), by default the judged queries; null
+    ones are skipped. ``index`` is the folder of the sentence vectors: they
+    are made by the first call, and later calls encode only their questions.
+    """
+    index = index or run_folder(spark, "find_passages")
+    asked = questions if questions is not None else inputs.judgments(spark, root)
+    asked = asked.filter("query is not null").select("query_id", passages.encoded(F.col("query"), encode, batch_size).alias("embedding"))
+    stored = stages.load_or_build(spark, index, lambda: passages.sentence_vectors(
+        split_sentences(spark, root), encode, batch_size=batch_size))
+    return passages.nearest_passages(stored, cut_lineage(asked), k)
+
+
 # Reference SQL (DuckDB, over the tables as views) for the jobs above.
 
 

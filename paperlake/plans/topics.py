@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import topics as tp
 from ..session import cut_lineage, run_folder
-from ..sources import stages
+from ..sources import stages, topic_models
 from . import inputs
 from ..functions import sql_text as _sq
 
@@ -125,6 +125,22 @@ def topic_model_corpus(spark: SparkSession, root: str, out: str | None = None) -
     return spark.read.parquet(path)
 
 
+def place_new_papers(spark: SparkSession, stored: DataFrame, arrivals: DataFrame, vectors: DataFrame,
+                     out: str | None = None) -> DataFrame:
+    """Place ``arrivals`` by topic models that know only the ``stored`` papers.
+
+    Both are processed papers. The models go to ``models`` under ``out`` and
+    are read back for placing; ``assignments`` holds a row for each paper.
+    Later arrivals can be placed by ``topic_models.place_papers`` alone.
+    """
+    out = out or run_folder(spark, "place_new_papers")
+    topic_models.fit_topic_models(stored, vectors, f"{out}/models")
+    placed = [topic_models.place_papers(spark, f"{out}/models", papers, vectors).withColumn("arrived", F.lit(arrived))
+              for papers, arrived in ((stored, False), (arrivals, True))]
+    table = placed[0].unionByName(placed[1]).select("paper_id", "arrived", "cluster", "lda_topic", "density_topic", "found")
+    return spark.read.parquet(stages.write_stage(table, out, "assignments"))
+
+
 # Reference SQL (DuckDB, over the tables as views) for the jobs above.
 
 

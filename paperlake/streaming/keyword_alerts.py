@@ -10,20 +10,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import word_tokens
+from ..functions.text import padded, word_tokens
 from ..session import checked_broadcast, read_table, run_folder
 from .feed_upsert import with_versions
 
 MENTIONS = "category string, base_id string, fetched_at timestamp, keyword string"
 
 
-def _phrase(words: Column) -> Column:
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-
-
 def keyword_mentions(entries: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """(category, base_id, fetched_at, keyword) for each keyword whose words follow one another in an entry.
 
@@ -33,10 +29,10 @@ def keyword_mentions(entries: DataFrame, taxonomy: DataFrame) -> DataFrame:
     keywords = taxonomy.select("category", F.explode("keywords").alias("keyword")).withColumn(
         "keyword_words", word_tokens(F.lower("keyword"), []))
     keywords = keywords.filter(F.size("keyword_words") > 0).select(
-        "category", "keyword", F.col("keyword_words")[0].alias("word"), _phrase(F.col("keyword_words")).alias("wanted"))
+        "category", "keyword", F.col("keyword_words")[0].alias("word"), padded(F.col("keyword_words")).alias("wanted"))
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("summary", F.lit("")))
     words = with_versions(entries).select("base_id", "fetched_at", word_tokens(F.lower(text), []).alias("words"))
-    words = words.select("base_id", "fetched_at", _phrase(F.col("words")).alias("text"),
+    words = words.select("base_id", "fetched_at", padded(F.col("words")).alias("text"),
                          F.explode(F.array_distinct("words")).alias("word"))
     return words.join(checked_broadcast(keywords), "word").filter(F.contains("text", "wanted")).select(
         "category", "base_id", "fetched_at", "keyword")
