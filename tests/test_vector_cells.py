@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paperlake.functions import vector_cells
 from paperlake.functions.vector_cells import build_cells, close_links, nearest_vectors, within_reach
 from paperlake.functions.vectors import connected_components
 from paperlake.operators.embeddings import recommend_papers, similar_documents
@@ -64,6 +65,24 @@ def test_links_connect_what_close_pairs_connect(spark):
     assert labels == {f"p{i:04d}": f"p{j:04d}" for i, j in enumerate(expected)}
 
 
+def test_no_table_holds_a_vector_more_than_once(spark, monkeypatch):
+    """Scattered vectors meet in all blocks, yet they are stored once."""
+    rows, store = [], vector_cells.fresh_table
+
+    def counted(df):
+        table = store(df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(vector_cells, "fresh_table", counted)
+    df = table(spark, blobs(300, 1, 1.0))
+    cells = build_cells(df, block=64)
+    assert cells.blocks > 4
+    assert nearest_vectors(cells, df.withColumnRenamed("id", "probe_id"), 3, block=64).count() == 900
+    assert close_links(cells, 0.9).count() >= 299
+    assert len(rows) > 5 and max(rows) <= 900
+
+
 def test_owners_few_vectors_and_limits(spark):
     df = spark.createDataFrame([("a", [1.0, 0.0], ["x"]), ("b", [0.0, 1.0], ["y"]), ("c", [0.6, 0.8], [])], FIELDS + ", owners array<string>")
     probes = spark.createDataFrame([("x", [1.0, 0.0]), ("z", [0.0, 1.0])], "probe_id string, vec array<double>")
