@@ -12,6 +12,7 @@ from paperlake.functions.porter import porter_stem
 from paperlake.functions.text import ENGLISH_STOP_WORDS
 from paperlake.operators import retrieval as rt
 from paperlake.operators.text import search_terms
+from paperlake.session import cut_lineage
 
 STOP = {w.lower() for w in ENGLISH_STOP_WORDS}
 
@@ -100,6 +101,22 @@ def test_bm25_matches_brute_force(spark):
             assert s == pytest.approx(e, abs=1e-9)
 
 
+def test_bm25_makes_no_row_for_every_match(spark, monkeypatch):
+    """All papers match all queries; each block of papers gives its best few, and blocks change no result."""
+    papers = [(f"p{i:03d}", "graph " * (1 + i % 7) + "tree " * (i % 5) + f"only{i}", "") for i in range(200)]
+    index = cut_lineage(rt.bm25_index(search_terms(spark.createDataFrame(papers, "paper_id string, title string, abstract string"))))
+    queries = spark.createDataFrame([(i, f"graph tree only{i}") for i in range(30)], "query_id bigint, query string")
+    whole = sorted(map(tuple, rt.bm25_search(index, queries, k=4).collect()))
+    assert len(whole) == 120 and all(whole[4 * i][2] == f"p{i:03d}" for i in range(30))
+    sent, rank = [], rt.top_n
+    monkeypatch.setattr(rt, "top_n", lambda df, *rest: sent.append(df.count()) or rank(df, *rest))
+    monkeypatch.setattr(rt, "MOST_POSTINGS", 150)
+    monkeypatch.setattr(rt, "MOST_QUERY_TERMS", 40)
+    parts = sorted(map(tuple, rt.bm25_search(index, queries, k=4).collect()))
+    assert [r[:3] for r in parts] == [r[:3] for r in whole]
+    assert 120 < sent[0] <= 30 * 4 * 4
+
+
 def test_bm25_index_counts_empty_papers(spark):
     docs = spark.createDataFrame(DOCS, "paper_id string, title string, abstract string")
     index = rt.bm25_index(search_terms(docs, "full"))
