@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from paperlake.functions.text import clean_text
 from paperlake.operators import summarize as sm
 from paperlake.operators import topics as tp
 
@@ -65,3 +68,18 @@ def test_semantic_ranking_prefers_the_sentence_that_others_resemble(spark):
     docs = spark.createDataFrame([("a", text), ("b", None), ("c", "A single sentence.")], "paper_id string, abstract string")
     got = [(r.paper_id, r.pos) for r in sm.textrank_semantic(docs, n=1).collect()]
     assert sorted(got) == [("a", 2), ("c", 0)]
+
+
+def test_cleaning_time_grows_with_the_length_of_a_word(spark):
+    # Made-up text: without an address, every character of a run used to be tried as the start of one.
+    docs = spark.createDataFrame([("a" * 300_000 + " b@c end",)], "text string")
+    started = time.monotonic()
+    assert docs.select(F.length(clean_text(F.col("text")))).first()[0] == 300_004
+    assert time.monotonic() - started < 30
+
+
+def test_addresses_are_cut_out_whole(spark):
+    # Made-up addresses.
+    texts = {"x a@b@ y": "x y", "@a@ z": "a z", "@@b x": "x", "a@ @b": "a b", "q@w http://a@b.c z": "z", "$1 a@b $2": "1 2", "plain": "plain"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r[0]: r[1] for r in docs.select("text", clean_text(F.col("text"))).collect()} == texts
