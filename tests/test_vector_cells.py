@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paperlake.functions import vector_cells
 from paperlake.functions.vector_cells import build_cells, close_links, nearest_vectors, within_reach
-from paperlake.functions.vectors import connected_components
+from paperlake.functions.vectors import block_counts, connected_components
 from paperlake.operators.embeddings import recommend_papers, similar_documents
 
 FIELDS = "id string, vec array<double>"
@@ -134,3 +134,20 @@ def test_recommendations_equal_an_exhaustive_search(spark):
         assert sorted(rows) == [(rank, f"p{j:04d}", round(scores[j], 9), f"p{i:04d}")
                                 for rank, (j, i) in enumerate(zip(best.tolist(), reasons), 1)]
     assert recommend_papers(papers, vectors.limit(0)).collect() == []
+
+
+def test_scattered_vectors_are_sent_once_for_each_full_block(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"p{i:04}", [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(900, 24)))]
+    vectors = spark.createDataFrame(rows, "id string, vec array<double>")
+    cells = build_cells(vectors, block=150)
+    assert cells.blocks == 6 and len(cells.centres) == 12
+    probes = cells.points.select("id", "vec", F.lit(3.2).alias("reach"))
+    assert within_reach(cells, probes).count() == 6 * 900
+
+
+def test_few_probes_are_not_cut_into_many_blocks():
+    assert block_counts(160_000, 160_000) == (6, 6)
+    rows, columns = block_counts(10_000, 160_000)
+    assert rows <= 2 and rows * columns >= 36
+    assert block_counts(5, 7) == (1, 1)
