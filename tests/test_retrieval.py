@@ -10,6 +10,7 @@ import regex
 
 from paperlake.functions.porter import porter_stem
 from paperlake.functions.text import ENGLISH_STOP_WORDS
+from paperlake.functions.vectors import exact_top_k
 from paperlake.operators import retrieval as rt
 from paperlake.operators.text import search_terms
 from paperlake.session import cut_lineage
@@ -182,3 +183,11 @@ def test_the_evaluation_searches_the_unit_vectors_it_stores(spark, tables, tmp_p
     assert {r.retriever for r in found.collect()} == {"bm25", "dense", "hybrid"}
     units = spark.read.parquet(f"{tmp_path}/run/unit_vectors").collect()
     assert units and all(abs(sum(x * x for x in r.embedding) - 1) < 1e-9 for r in units)
+
+
+def test_repeated_candidates_count_once(spark):
+    rows = [("a", [1.0, 0.0]), ("a", [1.0, 0.0]), ("a", [1.0, 1.0]), ("b", [1.0, -0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0])]
+    candidates = spark.createDataFrame(rows, "cand_id string, vec array<double>")
+    probes = spark.createDataFrame([(1, [1.0, 0.0])], "probe_id long, vec array<double>")
+    found = exact_top_k(probes, candidates, 4).orderBy("rank").collect()
+    assert [r.cand_id for r in found] == ["a", "b", "a", "c"]
