@@ -185,6 +185,15 @@ def test_the_evaluation_searches_the_unit_vectors_it_stores(spark, tables, tmp_p
     assert units and all(abs(sum(x * x for x in r.embedding) - 1) < 1e-9 for r in units)
 
 
+def test_papers_are_shuffled_for_postings_not_their_terms(spark):
+    docs = spark.createDataFrame([("a", ["x", "y", "x"]), ("a", ["y", "y", "z"]), ("b", ["x"])], "paper_id string, terms array<string>")
+    postings = rt.postings_of(docs)
+    assert {tuple(r) for r in postings.collect()} == {("x", "a", 3, 2), ("y", "a", 3, 3), ("z", "a", 3, 1), ("x", "b", 1, 1)}
+    plan = postings._jdf.queryExecution().sparkPlan().toString() + postings._jdf.queryExecution().executedPlan().toString()
+    exchanges = {line.split("hashpartitioning(")[1].split("#")[0] for line in plan.splitlines() if "hashpartitioning(" in line}
+    assert exchanges == {"paper_id"}
+
+
 def test_repeated_candidates_count_once(spark):
     rows = [("a", [1.0, 0.0]), ("a", [1.0, 0.0]), ("a", [1.0, 1.0]), ("b", [1.0, -0.0]), ("b", [1.0, 0.0]), ("c", [0.0, 1.0])]
     candidates = spark.createDataFrame(rows, "cand_id string, vec array<double>")
