@@ -200,3 +200,31 @@ def test_repeated_candidates_count_once(spark):
     probes = spark.createDataFrame([(1, [1.0, 0.0])], "probe_id long, vec array<double>")
     found = exact_top_k(probes, candidates, 4).orderBy("rank").collect()
     assert [r.cand_id for r in found] == ["a", "b", "a", "c"]
+
+
+def test_vectors_stay_in_place_for_thousands_of_queries(spark):
+    """More queries than before are sent to the vectors; repeated rows, null and zero vectors and ties count as in a block search."""
+    from paperlake.functions.vectors import top_k_of_broadcast
+    rng = np.random.default_rng(3)
+    vectors = [[float(x) for x in v] for v in rng.normal(size=(60, 3))]
+    candidates = spark.createDataFrame(
+        [(f"p{i:02d}", v) for i, v in enumerate(vectors)] + [("p00", vectors[0]), ("p00", [2 * x for x in vectors[0]]), ("q", vectors[1]),
+                                                             ("none", None), ("zero", [0.0, 0.0, 0.0])],
+        "cand_id string, vec array<double>").repartition(4)
+    probes = np.concatenate([rng.normal(size=(4998, 3)), vectors[:2]])
+    probes /= np.linalg.norm(probes, axis=1, keepdims=True)
+    asked = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(probes)], "probe_id long, vec array<double>")
+    found = {}
+    for r in top_k_of_broadcast(asked, candidates, 3).orderBy("probe_id", "rank").collect():
+        found.setdefault(r.probe_id, []).append((-r.score, r.cand_id))
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for i, scores in enumerate(np.round(probes @ np.vstack([units, units[1]]).T, 12)):
+        expected = sorted(zip(-scores, [f"p{j:02d}" for j in range(60)] + ["q"]))[:3]
+        assert [name for _, name in found[i]] == [name for _, name in expected]
+
+
+def test_only_repeated_papers_are_shuffled_for_postings(spark):
+    docs = spark.createDataFrame([("a", ["x", "y", "x"]), ("b", ["x"]), ("c", []), (None, ["z"])], "paper_id string, terms array<string>")
+    postings = rt.postings_of(docs)
+    assert {tuple(r) for r in postings.collect()} == {("x", "a", 3, 2), ("y", "a", 3, 1), ("x", "b", 1, 1), ("z", None, 1, 1)}
+    assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
