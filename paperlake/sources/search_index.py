@@ -19,11 +19,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ranking import first_per_key
-from ..functions.vectors import unit_vectors
+from ..functions.ranking import by_repeats, first_per_key
+from ..functions.vectors import nonzero_vectors, scaled_to_unit, smallest_vectors
 from ..operators import retrieval as rt
 from ..operators.text import analyze, search_terms
-from ..session import checked_broadcast, cut_lineage
+from ..session import checked_broadcast, cut_lineage, fresh_table
 from .stages import finished_tables
 
 
@@ -71,14 +71,14 @@ def add_papers(spark: SparkSession, index: str, papers: DataFrame, vectors: Data
     """
     known = states(spark, index)
     earlier = parts_of(spark, index, known[-1]) if known else []
-    new = first_per_key(papers.select("paper_id", "title", "abstract"), ["paper_id"], [])
-    found = vectors.filter("embedding is not null").groupBy("paper_id").agg(F.min("embedding").alias("embedding"))
-    found = unit_vectors(found, "paper_id", "embedding", "embedding")
+    new, repeated = by_repeats(papers.select("paper_id", "title", "abstract"), "paper_id")
+    if repeated is not None:
+        new = new.unionByName(first_per_key(repeated, ["paper_id"], []))
+    found = scaled_to_unit(nonzero_vectors(smallest_vectors(vectors), "paper_id", "embedding", "embedding"), "embedding")
     if earlier:
         new = new.join(_saved(spark, earlier, "papers"), "paper_id", "left_anti")
         found = found.join(_saved(spark, earlier, "vectors"), "paper_id", "left_anti")
-    new = cut_lineage(search_terms(new).select("paper_id", "terms"))
-    found = cut_lineage(found)
+    new = fresh_table(search_terms(new).select("paper_id", "terms"))
     if earlier and new.isEmpty() and found.isEmpty():
         return
     added = f"{index}/parts/{uuid.uuid4().hex}"
